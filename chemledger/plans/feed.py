@@ -60,3 +60,9 @@ class Feed:
     def typed(self, paths, line_numbers: bool = True) -> DataFrame:
         """Scanned lines with ``compound_id`` and ``problem``."""
         return type_compound_fields(self.scan(paths, line_numbers=line_numbers))
+
+
+def tsv_paths(feed: Feed) -> list[str]:
+    """Every gzip TSV file of the catalog, in both trees."""
+    rows = feed.catalog.where(F.col("path").endswith(".tsv.gz")).select("path").distinct().collect()
+    return sorted(r.path for r in rows)

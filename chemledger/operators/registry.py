@@ -158,10 +158,36 @@ def append_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     order; the range-partitioned sort keeps this distributed.
     """
     base = max_row_pos(stored) + 1
-    ordered = batch.orderBy(*[F.col(c).asc() for c in BATCH_ORDER]).select(
-        *REGISTRY_COLUMNS, (F.lit(base) + F.monotonically_increasing_id()).alias("row_pos")
+    return stored.select(*STORED_COLUMNS).unionByName(
+        number_in_order(batch, [F.col(c).asc() for c in BATCH_ORDER], base).select(*STORED_COLUMNS)
     )
-    return stored.select(*STORED_COLUMNS).unionByName(ordered)
+
+
+def number_in_order(df: DataFrame, order: Sequence[Column], start: int) -> DataFrame:
+    """Add ``row_pos`` = start, start+1, ... following ``order``, without one-task windows.
+
+    The rows are range-partitioned and sorted, checkpointed so the numbering
+    sees one fixed layout, counted per partition (one small row each), and
+    each row gets its partition's offset plus its place in the partition.
+    """
+    low_bits = (1 << 33) - 1
+    ordered = (
+        df.orderBy(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    part = F.shiftright(F.col("_mid"), 33)
+    counts = sorted(
+        (r["_p"], r["_n"])
+        for r in ordered.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    )
+    offset = F.lit(None).cast("bigint")
+    running = 0
+    for p, n in counts:
+        offset = F.when(part == p, F.lit(running)).otherwise(offset)
+        running += n
+    within = F.col("_mid").bitwiseAND(F.lit(low_bits))
+    return ordered.withColumn("row_pos", F.lit(start) + offset + within).drop("_mid")
 
 
 def _differs(a: str, b: str) -> Column:

@@ -22,6 +22,7 @@ whose commit row is missing is loaded in full.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -81,26 +82,37 @@ class FrontfileIngest:
         except Exception:
             return self.spark.createDataFrame([], "path string, modified_at timestamp")
 
+    def _stream_commits(self) -> list[dict]:
+        rows = self.store.commits().where(F.col("kind") == "stream").select("version", "detail")
+        return [dict(json.loads(r.detail), version=r.version) for r in rows.orderBy("version").collect()]
+
     def day_reports(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(DAY_REPORT_SCHEMA).parquet(f"{self.state_dir}/day_reports")
-        except Exception:
-            return self.spark.createDataFrame([], DAY_REPORT_SCHEMA)
+        """One report per day the stream loaded or skipped, in load order."""
+        rows = []
+        for commit in self._stream_commits():
+            for rep in commit.get("reports", []):
+                rows.append((dt.date.fromisoformat(rep[0]), *rep[1:]))
+        return self.spark.createDataFrame(rows, DAY_REPORT_SCHEMA)
 
     def new_links(self) -> DataFrame:
+        """Links to the ids each loaded day inserted or replaced, tagged with the day."""
+        committed = self.store.version
         try:
-            return self.spark.read.parquet(f"{self.state_dir}/links")
+            links = self.spark.read.parquet(f"{self.state_dir}/links")
+            return links.where(F.col("version") <= committed).select(
+                "feed_date", "cmpd_id", "compound_id", "tier"
+            )
         except Exception:
             return self.spark.createDataFrame(
                 [], "feed_date date, cmpd_id string, compound_id int, tier string"
             )
 
     def _done_days(self) -> set:
-        loaded = set()
-        for row in self.store.commits().where(F.col("kind") == "stream").select("detail").collect():
-            loaded.update(json.loads(row.detail).get("days", []))
-        failed = {str(r.feed_date) for r in self.day_reports().where("status = 'failed'").collect()}
-        return loaded | failed
+        done = set()
+        for commit in self._stream_commits():
+            done.update(commit.get("days", []))
+            done.update(commit.get("failed", []))
+        return done
 
     # the handler -------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -141,17 +153,22 @@ class FrontfileIngest:
         good = rows.where(~F.col("batch_seq").isin(list(failed) or [-1]))
         before = self.store.read()
         before_rows = before.count()
-        seq0 = self.day_reports().count()
+        seq0 = sum(len(c.get("reports", [])) for c in self._stream_commits())
         reports = self._day_reports(pending, failed, good, before, before_rows, seq0)
         loaded = [str(r.feed_date) for i, r in enumerate(pending) if i + 1 not in failed]
-        if loaded:
-            self.store.publish(merge_batches(before, good, "replace"), kind="stream",
-                               detail={"days": loaded, "batch_id": batch_id})
-            if self.inhouse is not None:
-                self._write_links(good, batch_id)
-        reports.write.mode("overwrite").parquet(f"{self.state_dir}/day_reports/batch_id={batch_id}")
-
-    def _day_reports(self, pending, failed, good, before, before_rows, seq0) -> DataFrame:
+        skipped = [str(r.feed_date) for i, r in enumerate(pending) if i + 1 in failed]
+        merged = merge_batches(before, good, "replace") if loaded else None
+        version = self.store.version + 1
+        if loaded and self.inhouse is not None:
+            self._write_links(good, merged, version)
+        # The reports ride in the commit row, so they are published exactly
+        # when the snapshot is, and a replayed micro-batch finds them done.
+        self.store.publish(merged, kind="stream", detail={
+            "days": loaded, "failed": skipped, "batch_id": str(batch_id),
+            "reports": [[str(r[0]), *r[1:]] for r in reports],
+        })
+
+    def _day_reports(self, pending, failed, good, before, before_rows, seq0) -> list[tuple]:
         """One report per pending day: counts for loaded days, NULLs for failed ones."""
         per_day = first_per_key(good, ["compound_id", "batch_seq"], [F.col("file_seq"), F.col("line_seq")])
         base_ids = current_registry(before).select("compound_id").distinct().withColumn("_known", F.lit(True))
@@ -179,15 +196,19 @@ class FrontfileIngest:
             ids += new_ids
             out.append((r.feed_date, seq, "loaded", batch_n, ids - final_prev, ids, None))
             final_prev = ids
-        return self.spark.createDataFrame(out, DAY_REPORT_SCHEMA)
+        return out
+
+    def _write_links(self, good: DataFrame, merged: DataFrame, version: int) -> None:
+        """Links to each loaded day's ids, on the registry after the micro-batch.
 
-    def _write_links(self, good: DataFrame, batch_id: int) -> None:
-        after = current_registry(self.store.read())
-        links = linking.link_compounds(self.inhouse, after)
+        Written under the version about to be committed; readers ignore
+        versions that were never committed, and a retry overwrites them.
+        """
+        links = linking.link_compounds(self.inhouse, current_registry(merged))
         day_ids = good.select("compound_id", "feed_date").distinct()
         links.join(day_ids, "compound_id").select("feed_date", "cmpd_id", "compound_id", "tier").write.mode(
             "overwrite"
-        ).parquet(f"{self.state_dir}/links/batch_id={batch_id}")
+        ).parquet(f"{self.state_dir}/links/version={version}")
 
     # running -------------------------------------------------------------------
     def run(self, source: DataFrame, checkpoint: str):

@@ -160,3 +160,47 @@ def test_columns_by_heading_and_quoting(spark, scratch):
     assert rows["1"].smiles == 'a"b' and rows["1"].std_inchikey == "K1" and rows["1"].line_no == 1
     assert rows["2"].smiles == "F/C=C\\F" and rows["2"].std_inchikey is None and rows["2"].std_inchi is None
     assert rows["3"].std_inchi is None and rows["3"].line_no == 3
+
+
+def _arrivals(spark, scratch, mirror, per_chunk=3):
+    """Arrival chunks of the mirror's files, oldest first, one chunk per micro-batch."""
+    import time
+
+    catalog = Feed.listed(spark, mirror).catalog.orderBy("path").collect()
+    folder = scratch + "-arrivals"
+    os.makedirs(folder, exist_ok=True)
+    base = time.time() - 1000
+    for i in range(0, len(catalog), per_chunk):
+        rows = [(r.path, dt.datetime(2019, 1, 20 + i // per_chunk, tzinfo=dt.timezone.utc))
+                for r in catalog[i:i + per_chunk]]
+        chunk = f"{folder}/chunk-{i:04d}.parquet"
+        spark.createDataFrame(rows, "path string, modified_at timestamp").toPandas().to_parquet(
+            chunk, coerce_timestamps="us", allow_truncated_timestamps=True)
+        os.utime(chunk, (base + i, base + i))
+    return folder
+
+
+def _stream(spark, folder):
+    return (spark.readStream.schema("path string, modified_at timestamp")
+            .option("maxFilesPerTrigger", 1).option("maxFileAge", "3650d").parquet(folder))
+
+
+def test_stream_restart_equals_uninterrupted_run(spark, mirror, scratch):
+    from chemledger.streaming.ingest import FrontfileIngest
+
+    folder = _arrivals(spark, scratch, mirror)
+    full = FrontfileIngest(spark, mirror, RegistryStore.create(spark, scratch + "-a"), scratch + "-sa")
+    full.run(_stream(spark, folder), scratch + "-ca")
+
+    cut = FrontfileIngest(spark, mirror, RegistryStore.create(spark, scratch + "-b"), scratch + "-sb")
+    cut.stop_after_days = 1
+    with pytest.raises(Exception):
+        cut.run(_stream(spark, folder), scratch + "-cb")
+    assert cut.store.version == 2
+    cut.stop_after_days = None
+    cut.run(_stream(spark, folder), scratch + "-cb")
+
+    assert _reg(full.store) == _reg(cut.store)
+    days = sorted((str(r.feed_date), r.status) for r in cut.day_reports().collect())
+    assert days == sorted((str(r.feed_date), r.status) for r in full.day_reports().collect())
+    assert len(days) == len({d for d, _ in days})

@@ -8,7 +8,9 @@ and hands each micro-batch to :class:`FrontfileIngest` through
    replayed micro-batch rewrites the same rows;
 2. finds the day directories that have become available (the earliest
    ``modified_at`` of any file in them) and that no earlier micro-batch
-   loaded or failed: the store's commit log and failure records say which;
+   loaded or failed (the commit log says which); a publication moment counts
+   once a later file has arrived, as files of one moment may be split
+   between micro-batches;
 3. resolves each such day as of its own availability moment, in
    (availability, date) order, each day its own batch;
 4. skips (and records) days that fail, merges the others into the registry
@@ -121,15 +123,23 @@ class FrontfileIngest:
         )
         self.catch_up(batch_id)
 
-    def catch_up(self, batch_id: int) -> None:
+    def catch_up(self, batch_id, final: bool = False) -> None:
+        """Load every available day not loaded yet.
+
+        Files published at the same instant may reach the stream in different
+        micro-batches, so a moment counts as complete only once a later file
+        has arrived; days of the newest moment wait, unless ``final`` says
+        the stream has delivered everything it will.
+        """
         catalog = self.arrivals().select("path", "modified_at")
         feed = Feed(self.spark, self.root, catalog)
         files = describe_files(catalog).where(F.col("feed_date").isNotNull())
         available = files.groupBy("feed_date").agg(F.min("modified_at").alias("available_at"))
         done = self._done_days()
+        latest = catalog.agg(F.max("modified_at")).first()[0]
         pending = [
             r for r in available.orderBy("available_at", "feed_date").collect()
-            if str(r.feed_date) not in done
+            if str(r.feed_date) not in done and (final or r.available_at < latest)
         ]
         stop = False
         if self.stop_after_days is not None:
@@ -220,7 +230,7 @@ class FrontfileIngest:
             .start()
         )
         query.awaitTermination()
-        self.catch_up("resume")
+        self.catch_up("final", final=True)
         return query
 
 

@@ -30,6 +30,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chemledger.functions import strip_stereo
 from chemledger.operators import linking
 from chemledger.operators.registry import current_registry, first_per_key, merge_batches
 from chemledger.plans.batches import batch_failures, batch_rows, collect_files, front_batch_files
@@ -170,7 +171,7 @@ class FrontfileIngest:
         merged = merge_batches(before, good, "replace") if loaded else None
         version = self.store.version + 1
         if loaded and self.inhouse is not None:
-            self._write_links(good, merged, version)
+            self._write_links(before, good, version)
         # The reports ride in the commit row, so they are published exactly
         # when the snapshot is, and a replayed micro-batch finds them done.
         self.store.publish(merged, kind="stream", detail={
@@ -208,17 +209,57 @@ class FrontfileIngest:
             final_prev = ids
         return out
 
-    def _write_links(self, good: DataFrame, merged: DataFrame, version: int) -> None:
-        """Links to each loaded day's ids, on the registry after the micro-batch.
+    def _write_links(self, before: DataFrame, good: DataFrame, version: int) -> None:
+        """Per loaded day: links on the registry after that day to the ids it loaded.
 
-        Written under the version about to be committed; readers ignore
-        versions that were never committed, and a retry overwrites them.
+        Each id's registry row over the micro-batch is a list of versions
+        valid from one day (``batch_seq``) to the next; the stored row is
+        version 0. After day d an id of d's batch holds d's row, so the exact
+        links of day d are the in-house rows equal to those rows, and the
+        stereo tier excludes in-house ids with any exact link valid on day d.
+        One plan of joins, whatever the number of days. Written under the
+        version about to be committed; readers ignore versions never
+        committed, and a retry overwrites them.
         """
-        links = linking.link_compounds(self.inhouse, current_registry(merged))
-        day_ids = good.select("compound_id", "feed_date").distinct()
-        links.join(day_ids, "compound_id").select("feed_date", "cmpd_id", "compound_id", "tier").write.mode(
-            "overwrite"
-        ).parquet(f"{self.state_dir}/links/version={version}")
+        day_rows = first_per_key(
+            good, ["compound_id", "batch_seq"], [F.col("file_seq"), F.col("line_seq")]
+        ).select("compound_id", F.col("batch_seq").alias("from_seq"), "std_inchi", "feed_date")
+        stored = current_registry(before).select(
+            "compound_id", F.lit(0).alias("from_seq"), "std_inchi", F.lit(None).cast("date").alias("feed_date")
+        )
+        w = Window.partitionBy("compound_id").orderBy("from_seq")
+        versions = stored.unionByName(day_rows).withColumn(
+            "to_seq", F.coalesce(F.lead("from_seq").over(w) - 1, F.lit(1 << 30))
+        )
+        inh = self.inhouse.select(F.col("cmpd_id"), F.col("inchi"))
+        exact_pairs = inh.join(versions.where(F.col("std_inchi").isNotNull()),
+                               inh["inchi"] == versions["std_inchi"])
+        exact_out = exact_pairs.where(F.col("feed_date").isNotNull()).select(
+            "feed_date", "cmpd_id", "compound_id", F.col("from_seq").alias("seq"),
+            F.lit(linking.EXACT).alias("tier"),
+        )
+        probe = inh.select("cmpd_id", strip_stereo(F.col("inchi")).alias("_stripped"))
+        new_rows = day_rows.where(F.col("std_inchi").isNotNull())
+        candidates = probe.join(new_rows, probe["_stripped"] == new_rows["std_inchi"]).select(
+            "cmpd_id", "compound_id", F.col("from_seq").alias("seq"), "feed_date"
+        )
+        matched = exact_pairs.where(F.col("cmpd_id").isNotNull()).select(
+            F.col("cmpd_id").alias("_c"), F.col("from_seq").alias("_from"), F.col("to_seq").alias("_to")
+        )
+        blocked = candidates.join(
+            matched,
+            (candidates["cmpd_id"] == matched["_c"])
+            & (matched["_from"] <= candidates["seq"]) & (candidates["seq"] <= matched["_to"]),
+            "left_semi",
+        )
+        stereo_out = candidates.join(blocked, ["cmpd_id", "compound_id", "seq", "feed_date"], "left_anti") \
+            .withColumn("tier", F.lit(linking.STEREO))
+        # left_anti drops NULL cmpd_id rows only if they match; NULL ids never
+        # have exact links, so they always stay in the stereo tier
+        out = exact_out.unionByName(stereo_out.select("feed_date", "cmpd_id", "compound_id", "seq", "tier"))
+        out.select("feed_date", "cmpd_id", "compound_id", "tier").write.mode("overwrite").parquet(
+            f"{self.state_dir}/links/version={version}"
+        )
 
     # running -------------------------------------------------------------------
     def run(self, source: DataFrame, checkpoint: str):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chemledger.functions import FRONTFILE_ROOT, feed_date_of_path
+from chemledger.functions import FRONTFILE_ROOT
 from chemledger.functions.paths import BACK_DATA_SUFFIX, FRONT_DATA_SUFFIX
 from chemledger.operators.feed import keep_manifest_lines
 from chemledger.plans.feed import Feed
@@ -44,7 +44,7 @@ class LoadFailure(RuntimeError):
     """A batch holds a line or file that must not be loaded."""
 
 
-def _visible(files: DataFrame, as_of_col: str = "as_of") -> F.Column:
+def _visible(as_of_col: str = "as_of") -> F.Column:
     return F.col(as_of_col).isNull() | (F.col("modified_at") <= F.col(as_of_col))
 
 
@@ -54,7 +54,7 @@ def front_day_status(feed: Feed, requests: DataFrame) -> DataFrame:
         "feed_date", "path", "modified_at", "kind"
     )
     seen = requests.join(files, "feed_date", "left").withColumn(
-        "_vis", F.col("path").isNotNull() & _visible(files)
+        "_vis", F.col("path").isNotNull() & _visible()
     )
     return seen.groupBy("batch_seq", "part_seq", "feed_date", "as_of").agg(
         (F.count(F.when(F.col("_vis"), 1)) > 0).alias("exists"),
@@ -95,7 +95,7 @@ def front_batch_files(feed: Feed, requests: DataFrame) -> tuple[DataFrame, DataF
     own = catalog.where(F.col("file_name").endswith(FRONT_DATA_SUFFIX))
     fallback = (
         fallback_days.join(own, "feed_date")
-        .where(_visible(own))
+        .where(_visible())
         .groupBy("batch_seq", "part_seq", "feed_date", "as_of")
         .agg(F.max("path").alias("path"))
         .select("batch_seq", "part_seq", "feed_date", "as_of", F.lit(1).alias("file_seq"), "path")
@@ -104,7 +104,7 @@ def front_batch_files(feed: Feed, requests: DataFrame) -> tuple[DataFrame, DataF
     published = catalog.select(F.col("path").alias("_p"), F.col("modified_at"))
     checked = (
         chosen.join(published, chosen["path"] == published["_p"], "left")
-        .withColumn("_ok", F.col("_p").isNotNull() & _visible(published))
+        .withColumn("_ok", F.col("_p").isNotNull() & _visible())
         .groupBy("batch_seq", "part_seq", "feed_date", "file_seq", "path")
         .agg(F.max("_ok").alias("in_catalog"))
     )
@@ -116,7 +116,7 @@ def back_batch_files(feed: Feed, requests: DataFrame) -> DataFrame:
     files = feed.files().where(
         (F.col("tree") == "backfile") & F.col("file_name").endswith(BACK_DATA_SUFFIX)
     ).select("year_dir", "path", "modified_at")
-    chosen = requests.join(files, "year_dir").where(_visible(files))
+    chosen = requests.join(files, "year_dir").where(_visible())
     w = Window.partitionBy("batch_seq").orderBy("path")
     return chosen.select(
         "batch_seq",
@@ -172,7 +172,3 @@ def front_days_request(spark, days, batch_seq: int = 1, as_of=None) -> DataFrame
     return spark.createDataFrame(
         rows, "batch_seq int, part_seq int, feed_date date, as_of timestamp"
     )
-
-
-def feed_day_of(path_col) -> F.Column:
-    return feed_date_of_path(path_col)

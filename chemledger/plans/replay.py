@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from chemledger.operators import feed as feed_ops
 from chemledger.operators.registry import REGISTRY_COLUMNS, first_per_key, merge_batches
-from chemledger.plans.batches import FILE_SCHEMA, back_batch_files, batch_rows, front_batch_files
+from chemledger.plans.batches import back_batch_files, batch_rows, front_batch_files
 from chemledger.plans.feed import Feed, tsv_paths
 from chemledger.plans.loads import stage
 from chemledger.sources.store import RegistryStore
@@ -197,7 +197,3 @@ def replay_runs(feed: Feed, store: RegistryStore, runs: DataFrame, on_conflict:
     store.publish(merged, final_backlog, kind="replay", detail={"runs": len(log)})
     run_log.write.mode("errorifexists").parquet(f"{store.location}/run_log")
     return run_log, changes_path
-
-
-def empty_files() -> T.StructType:
-    return FILE_SCHEMA

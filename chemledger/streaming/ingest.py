@@ -36,7 +36,7 @@ from chemledger.operators.registry import current_registry, first_per_key, merge
 from chemledger.plans.batches import batch_failures, batch_rows, collect_files, front_batch_files
 from chemledger.plans.feed import Feed
 from chemledger.plans.loads import stage
-from chemledger.sources.catalog import describe_files, list_feed_tree
+from chemledger.sources.catalog import describe_files
 from chemledger.sources.files import qualify_root, relative_path
 from chemledger.sources.store import RegistryStore
 
@@ -254,8 +254,7 @@ class FrontfileIngest:
         )
         stereo_out = candidates.join(blocked, ["cmpd_id", "compound_id", "seq", "feed_date"], "left_anti") \
             .withColumn("tier", F.lit(linking.STEREO))
-        # left_anti drops NULL cmpd_id rows only if they match; NULL ids never
-        # have exact links, so they always stay in the stereo tier
+        # a NULL in-house id never counts as matched, so it is never blocked
         out = exact_out.unionByName(stereo_out.select("feed_date", "cmpd_id", "compound_id", "seq", "tier"))
         out.select("feed_date", "cmpd_id", "compound_id", "tier").write.mode("overwrite").parquet(
             f"{self.state_dir}/links/version={version}"
@@ -273,7 +272,3 @@ class FrontfileIngest:
         query.awaitTermination()
         self.catch_up("final", final=True)
         return query
-
-
-def listed_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return list_feed_tree(spark, root)

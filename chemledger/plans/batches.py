@@ -64,12 +64,16 @@ def front_day_status(feed: Feed, requests: DataFrame) -> DataFrame:
     )
 
 
-def front_batch_files(feed: Feed, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def front_batch_files(
+    feed: Feed, requests: DataFrame, one_per_dir: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """``(day_status, files)`` for frontfile requests.
 
     ``files`` is one row per (batch, day, file read), as in
     :data:`FILE_SCHEMA`; ``in_catalog`` is false for a manifest entry naming
-    a file that was not published at ``as_of``.
+    a file that was not published at ``as_of``. With ``one_per_dir`` (the
+    feed's convention) a manifest directory contributes only the last file
+    it names; without it every named file is read, in order of first mention.
     """
     status = front_day_status(feed, requests)
     catalog = feed.files().select("path", "modified_at", "feed_date", "file_name")
@@ -77,10 +81,15 @@ def front_batch_files(feed: Feed, requests: DataFrame) -> tuple[DataFrame, DataF
     manifest_days = status.where("exists AND has_manifest")
     kept = keep_manifest_lines(feed.manifest_lines())
     listed = manifest_days.join(kept, "feed_date")
-    per_dir = listed.groupBy("batch_seq", "part_seq", "feed_date", "as_of", "dir").agg(
-        F.max_by("file_name", "line_no").alias("file_name"),
-        F.min("line_no").alias("first_line"),
-    )
+    if one_per_dir:
+        per_dir = listed.groupBy("batch_seq", "part_seq", "feed_date", "as_of", "dir").agg(
+            F.max_by("file_name", "line_no").alias("file_name"),
+            F.min("line_no").alias("first_line"),
+        )
+    else:
+        per_dir = listed.groupBy("batch_seq", "part_seq", "feed_date", "as_of", "dir", "file_name").agg(
+            F.min("line_no").alias("first_line")
+        )
     w = Window.partitionBy("batch_seq", "part_seq").orderBy("first_line")
     from_manifest = per_dir.select(
         "batch_seq",

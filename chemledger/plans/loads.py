@@ -117,10 +117,11 @@ def load_front_days(
     on_conflict: str = "replace",
     as_of=None,
     label: str = "frontfile",
+    one_per_dir: bool = True,
 ) -> LoadReport:
     """Load the given existing days as ONE batch, earlier list entries first."""
     request = front_days_request(feed.spark, days, 1, as_of)
-    _, files = front_batch_files(feed, request)
+    _, files = front_batch_files(feed, request, one_per_dir)
     file_rows = collect_files(files)
     rows, _ = read_batches(feed, file_rows)
     return merge_and_publish(store, rows, on_conflict, label=label)

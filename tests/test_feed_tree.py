@@ -204,3 +204,11 @@ def test_stream_restart_equals_uninterrupted_run(spark, mirror, scratch):
     days = sorted((str(r.feed_date), r.status) for r in cut.day_reports().collect())
     assert days == sorted((str(r.feed_date), r.status) for r in full.day_reports().collect())
     assert len(days) == len({d for d, _ in days})
+
+
+def test_every_named_file_when_asked(spark, mirror, store):
+    feed = Feed.listed(spark, mirror)
+    days = [dt.date(2019, 1, 25)]
+    loads.load_front_days(feed, store, days, one_per_dir=False)
+    # every named file in order of first mention: a (9:z), late (3:f 4:g), b (2:d 3:e)
+    assert _reg(store) == ["2:d", "3:f", "4:g", "9:z"]

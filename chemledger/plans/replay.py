@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,3 +197,24 @@ def replay_runs(feed: Feed, store: RegistryStore, runs: DataFrame, on_conflict:
     store.publish(merged, final_backlog, kind="replay", detail={"runs": len(log)})
     run_log.write.mode("errorifexists").parquet(f"{store.location}/run_log")
     return run_log, changes_path
+
+
+def registry_after_run(spark, stored: DataFrame, changes_path: str, run_id: int) -> DataFrame:
+    """The registry as it stood after ``run_id``: stored rows merged with the
+    change sets of every successful run up to it, later runs winning.
+
+    Only the change partitions up to the run are read (partition pruning on
+    ``run_id``); the run order is one row per run, small enough to broadcast,
+    and the merge is the usual single shuffle by id.
+    """
+    changes = spark.read.parquet(changes_path).where(F.col("run_id") <= run_id)
+    runs = changes.select("run_id").distinct()
+    order = runs.select("run_id", F.row_number().over(Window.orderBy("run_id")).cast("int").alias("batch_seq"))
+    batches = changes.join(F.broadcast(order), "run_id").select(
+        *REGISTRY_COLUMNS,
+        "batch_seq",
+        F.lit(1).alias("part_seq"),
+        F.lit(1).alias("file_seq"),
+        F.lit(0).cast("bigint").alias("line_seq"),
+    )
+    return merge_batches(stored, batches, "replace")

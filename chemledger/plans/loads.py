@@ -73,8 +73,8 @@ def read_batches(feed: Feed, file_rows: list[tuple], fail: bool = True) -> tuple
 
 
 def _batch_size(rows: DataFrame) -> int:
-    per_batch = rows.select("batch_seq", "compound_id").distinct()
-    return per_batch.count()
+    """Rows the batches keep after their own dedup: distinct ids per batch."""
+    return rows.agg(F.countDistinct("batch_seq", "compound_id")).first()[0]
 
 
 def merge_and_publish(
@@ -87,7 +87,8 @@ def merge_and_publish(
     """Merge staged batch rows into the store's registry and publish it."""
     before = store.read()
     before_rows = before.count()
-    if rows.limit(1).count() == 0:
+    batch_size = _batch_size(rows)
+    if batch_size == 0:
         if backlog is not None:
             store.publish(None, backlog, kind=label)
         report = LoadReport(0, 0, before_rows)
@@ -105,7 +106,7 @@ def merge_and_publish(
         check_key = True
     store.publish(merged, backlog, kind=label, check_key=check_key)
     final_rows = store.read().count()
-    report = LoadReport(_batch_size(rows), final_rows - before_rows, final_rows)
+    report = LoadReport(batch_size, final_rows - before_rows, final_rows)
     store.record(label, "loaded", report.batch_rows, report.new_rows, report.final_rows)
     return report
 

@@ -212,3 +212,12 @@ def test_every_named_file_when_asked(spark, mirror, store):
     loads.load_front_days(feed, store, days, one_per_dir=False)
     # every named file in order of first mention: a (9:z), late (3:f 4:g), b (2:d 3:e)
     assert _reg(store) == ["2:d", "3:f", "4:g", "9:z"]
+
+
+def test_paths_with_space_and_plus(spark, scratch):
+    root = scratch + "-odd names"
+    rel = f"{FRONT}/2019/04/01/a b+c.chemicals.tsv.gz"
+    _write(root, rel, [HEADER] + _rows("6:q"))
+    feed = Feed.listed(spark, root)
+    assert [r.path for r in feed.catalog.collect()] == [rel]
+    assert [(r.path, r.chem_id_text) for r in feed.scan([rel]).collect()] == [(rel, "6")]

@@ -47,9 +47,13 @@ DAY_REPORT_SCHEMA = (
 
 
 def arrivals_from_tree(spark: SparkSession, root: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """A stream of ``(path, modified_at)`` for files appearing under the mirror root."""
+    """A stream of ``(path, modified_at)`` for files appearing under the mirror root.
+
+    Only the listing columns are selected, so file contents are never read.
+    """
     stream = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", "3650d")

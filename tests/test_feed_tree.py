@@ -221,3 +221,19 @@ def test_paths_with_space_and_plus(spark, scratch):
     feed = Feed.listed(spark, root)
     assert [r.path for r in feed.catalog.collect()] == [rel]
     assert [(r.path, r.chem_id_text) for r in feed.scan([rel]).collect()] == [(rel, "6")]
+
+
+def test_stream_from_the_tree_itself(spark, mirror, scratch):
+    from chemledger.streaming.ingest import FrontfileIngest, arrivals_from_tree
+
+    # publish every file at one instant, so each day sees its whole directory
+    for folder, _, names in os.walk(mirror):
+        for name in names:
+            os.utime(os.path.join(folder, name), (1_600_000_000, 1_600_000_000))
+    ingest = FrontfileIngest(spark, mirror, RegistryStore.create(spark, scratch), scratch + "-state")
+    ingest.run(arrivals_from_tree(spark, mirror), scratch + "-checkpoint")
+    # each day its own batch, in date order: 12-31, 01-24, 01-25 (01-26 reads nothing)
+    assert _reg(ingest.store) == ["1:a", "2:d", "3:e", "4:g"]
+    statuses = {str(r.feed_date): r.status for r in ingest.day_reports().collect()}
+    assert statuses == {"2018-12-31": "loaded", "2019-01-24": "loaded",
+                        "2019-01-25": "loaded", "2019-01-26": "loaded"}

@@ -14,8 +14,10 @@ def shared_dir(spark: SparkSession) -> str:
 
     Intermediate tables and registry stores that no path was given for live
     here, so every executor can read them after a task is retried elsewhere.
+    The setting is fixed when the session starts; a folder set later with
+    ``SparkContext.setCheckpointDir`` is used when the setting is absent.
     """
-    value = spark.conf.get(CHECKPOINT_KEY, None)
+    value = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; name a folder every executor can reach"

@@ -11,7 +11,7 @@ Layout under the store location::
 
     snapshots/v=<n>/     registry rows (compound columns and row_pos)
     backlog/v=<n>/       backlog days (feed_date)
-    commits/version=<n>/ one row: version, kind, detail, committed_at
+    commits/version=<n>/ one row: version, snapshot it points at, kind, detail, time
     reports/             one row per load report or failure record
 """
 

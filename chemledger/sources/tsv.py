@@ -58,18 +58,48 @@ def _first_lines(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Data
         yield pd.DataFrame({"path": batch["path"], "header": headers})
 
 
+def _arrow_can_open(root: str) -> bool:
+    try:
+        from pyarrow import fs as pafs
+
+        pafs.FileSystem.from_uri(qualify_root(root))
+        return True
+    except Exception:
+        return False
+
+
 def read_headers(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """``(path, header)`` for gzip TSV files: the headings of each first line.
 
-    Only the first line of each file is decompressed. A file without a header
-    line gets a NULL header; an unreadable file fails the job.
+    Only the first line of each file is decompressed, by a small distributed
+    job that opens the files through the Arrow file-system layer. Where that
+    layer cannot open the mirror's scheme, Spark's own text source reads the
+    files instead and keeps each first line (the whole file is decompressed
+    then). A file without a header line gets a NULL header; an unreadable
+    file fails the job.
     """
+    if paths and not _arrow_can_open(root):
+        return _headers_by_spark(spark, root, paths)
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
     slices = max(1, min(len(paths) // 32 + 1, spark.sparkContext.defaultParallelism * 4))
     reader = functools.partial(_first_lines, qualify_root(root))
     return listing.repartition(slices).mapInPandas(reader, HEADER_SCHEMA)
 
 
+def _headers_by_spark(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    lines = spark.read.text([absolute_path(root, p) for p in paths]).select(
+        relative_path(F.col("_metadata.file_path"), root).alias("path"),
+        F.monotonically_increasing_id().alias("_seq"),
+        "value",
+    )
+    first = lines.groupBy("path").agg(F.min_by("value", "_seq").alias("_line"))
+    line = F.regexp_replace("_line", "\\r\\z", "")
+    listed = spark.createDataFrame([(p,) for p in paths], "path string")
+    return listed.join(first, "path", "left").select(
+        "path", F.when(line != "", F.split(line, "\t")).alias("header")
+    )
+
+
 def _heading_positions(header: Column) -> list[Column]:
     out = []
     for heading, name in zip(REQUIRED_HEADINGS, FIELD_NAMES):

@@ -237,3 +237,12 @@ def test_stream_from_the_tree_itself(spark, mirror, scratch):
     statuses = {str(r.feed_date): r.status for r in ingest.day_reports().collect()}
     assert statuses == {"2018-12-31": "loaded", "2019-01-24": "loaded",
                         "2019-01-25": "loaded", "2019-01-26": "loaded"}
+
+
+def test_header_pass_through_spark_matches(spark, mirror):
+    from chemledger.sources.tsv import _headers_by_spark, read_headers
+
+    paths = sorted(r.path for r in Feed.listed(spark, mirror).catalog.collect() if r.path.endswith(".tsv.gz"))
+    by_arrow = {r.path: r.header for r in read_headers(spark, mirror, paths).collect()}
+    by_spark = {r.path: r.header for r in _headers_by_spark(spark, mirror, paths).collect()}
+    assert by_arrow == by_spark and all(h == HEADER.split("\t") for h in by_arrow.values())

@@ -16,6 +16,7 @@ Every load follows the same steps:
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,6 +55,33 @@ def stage(df: DataFrame, purpose: str = "batch") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _remove_folder(path: str) -> None:
+    """Best-effort removal of a folder this run created and no longer reads."""
+    try:
+        from pyarrow import fs as pafs
+
+        filesystem, inner = pafs.FileSystem.from_uri(path)
+        filesystem.delete_dir(inner)
+    except Exception:
+        pass
+
+
+@contextmanager
+def staged(df: DataFrame, purpose: str = "batch"):
+    """Stage ``df`` for the duration of a load, then remove the staged copy.
+
+    Use it only where everything read from the stage is written out (the
+    published snapshot) before the block ends.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        _remove_folder(path)
+
+
 def _raise_failures(failures: DataFrame) -> None:
     bad = failures.orderBy("batch_seq").limit(20).collect()
     if bad:
@@ -124,8 +152,9 @@ def load_front_days(
     request = front_days_request(feed.spark, days, 1, as_of)
     _, files = front_batch_files(feed, request, one_per_dir)
     file_rows = collect_files(files)
-    rows, _ = read_batches(feed, file_rows)
-    return merge_and_publish(store, rows, on_conflict, label=label)
+    with staged(batch_rows(feed, file_rows)) as rows:
+        _raise_failures(batch_failures(file_rows, rows))
+        return merge_and_publish(store, rows, on_conflict, label=label)
 
 
 def load_frontfile_day(
@@ -178,9 +207,10 @@ def load_frontfile_today(
     status, files = front_batch_files(feed, request)
     missing = [r.feed_date for r in status.where("NOT exists").select("feed_date").collect()]
     file_rows = collect_files(files)
-    rows, _ = read_batches(feed, file_rows)
     backlog = feed.spark.createDataFrame([(d,) for d in missing], "feed_date date")
-    return merge_and_publish(store, rows, on_conflict, backlog=backlog, label=f"today {today}")
+    with staged(batch_rows(feed, file_rows)) as rows:
+        _raise_failures(batch_failures(file_rows, rows))
+        return merge_and_publish(store, rows, on_conflict, backlog=backlog, label=f"today {today}")
 
 
 def backfile_request(feed: Feed, start_year: int, end_year: int, as_of=None, first_seq: int = 1):
@@ -207,8 +237,9 @@ def load_backfile_years(
     """
     request = backfile_request(feed, start_year, end_year, _as_timestamp(as_of))
     file_rows = collect_files(back_batch_files(feed, request))
-    rows, _ = read_batches(feed, file_rows)
-    return merge_and_publish(store, rows, on_conflict, label=f"backfile {start_year}-{end_year}")
+    with staged(batch_rows(feed, file_rows)) as rows:
+        _raise_failures(batch_failures(file_rows, rows))
+        return merge_and_publish(store, rows, on_conflict, label=f"backfile {start_year}-{end_year}")
 
 
 def _as_timestamp(value):

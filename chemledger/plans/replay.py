@@ -28,7 +28,7 @@ from chemledger.operators import feed as feed_ops
 from chemledger.operators.registry import REGISTRY_COLUMNS, first_per_key, merge_batches
 from chemledger.plans.batches import back_batch_files, batch_rows, front_batch_files
 from chemledger.plans.feed import Feed, tsv_paths
-from chemledger.plans.loads import stage
+from chemledger.plans.loads import staged
 from chemledger.sources.store import RegistryStore
 
 RUN_LOG_SCHEMA = T.StructType(
@@ -168,33 +168,35 @@ def replay_runs(feed: Feed, store: RegistryStore, runs: DataFrame, on_conflict:
 
     # 3. one merge over every successful run
     run_log = spark.createDataFrame(run_rows, RUN_LOG_SCHEMA)
+    changes_path = f"{store.location}/run_changes"
+    final_backlog = spark.createDataFrame([(d,) for d in backlog], "feed_date date")
     stored = store.read()
-    if chosen_files:
-        # batch order: run, then (for backfile runs) directory
-        renumbered = sorted({(r[0], r[1] if r[2] is None else 0) for r in chosen_files})
-        batch_of = {key: k + 1 for k, key in enumerate(renumbered)}
-        assigned = [
-            (batch_of[(r[0], r[1] if r[2] is None else 0)], r[1] if r[2] is not None else 1,
-             r[2], r[3], r[4], r[5])
-            for r in chosen_files
-        ]
-        rows = stage(batch_rows(feed, assigned))
-        run_of_batch = spark.createDataFrame(
-            [(b, log[key[0] - 1].run_id) for key, b in batch_of.items()], "batch_seq int, run_id bigint"
-        )
-        changes = first_per_key(
-            rows.join(F.broadcast(run_of_batch), "batch_seq"), ["run_id", "compound_id"],
-            [F.col("batch_seq").desc(), F.col("part_seq"), F.col("file_seq"), F.col("line_seq")],
-        ).select("run_id", *REGISTRY_COLUMNS)
-        merged = merge_batches(stored, rows, on_conflict)
-    else:
+    # batch order: run, then (for backfile runs) directory
+    renumbered = sorted({(r[0], r[1] if r[2] is None else 0) for r in chosen_files})
+    batch_of = {key: k + 1 for k, key in enumerate(renumbered)}
+    assigned = [
+        (batch_of[(r[0], r[1] if r[2] is None else 0)], r[1] if r[2] is not None else 1,
+         r[2], r[3], r[4], r[5])
+        for r in chosen_files
+    ]
+    run_of_batch = spark.createDataFrame(
+        [(b, log[key[0] - 1].run_id) for key, b in batch_of.items()], "batch_seq int, run_id bigint"
+    )
+    source = batch_rows(feed, assigned) if assigned else None
+    if source is None:
         changes = spark.createDataFrame([], "run_id bigint, compound_id int, smiles string, "
                                             "std_inchi string, std_inchikey string")
-        merged = stored
-    changes_path = f"{store.location}/run_changes"
-    changes.write.partitionBy("run_id").mode("errorifexists").parquet(changes_path)
-    final_backlog = spark.createDataFrame([(d,) for d in backlog], "feed_date date")
-    store.publish(merged, final_backlog, kind="replay", detail={"runs": len(log)})
+        changes.write.partitionBy("run_id").mode("errorifexists").parquet(changes_path)
+        store.publish(None, final_backlog, kind="replay", detail={"runs": len(log)})
+    else:
+        with staged(source, "replay-batch") as rows:
+            changes = first_per_key(
+                rows.join(F.broadcast(run_of_batch), "batch_seq"), ["run_id", "compound_id"],
+                [F.col("batch_seq").desc(), F.col("part_seq"), F.col("file_seq"), F.col("line_seq")],
+            ).select("run_id", *REGISTRY_COLUMNS)
+            changes.write.partitionBy("run_id").mode("errorifexists").parquet(changes_path)
+            store.publish(merge_batches(stored, rows, on_conflict), final_backlog,
+                          kind="replay", detail={"runs": len(log)})
     run_log.write.mode("errorifexists").parquet(f"{store.location}/run_log")
     return run_log, changes_path
 

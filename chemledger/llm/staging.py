@@ -11,7 +11,7 @@ from chemledger.session import new_work_dir
 BROADCAST_ROWS = 500_000
 
 #: Rows that one window partition of :func:`running_total` holds on average.
-ROWS_PER_CELL = 50_000
+ROWS_PER_CELL = 4_000
 
 
 def staged(frame: DataFrame, purpose: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chemledger.llm.spans import let
 from chemledger.llm.staging import small_side, staged
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -85,14 +86,12 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = 10)
     if candidates.count() <= 200_000:
         per_document = F.broadcast(per_document)
     same = documents["doc_id"].eqNullSafe(F.col("_doc_id"))
-    words = F.col("_words")
-    checked = (
-        documents.join(per_document, same, "left")
-        .withColumn("_words", F.when(F.col("_spots").isNotNull(), words_of(F.col("text"))))
-        .withColumn("_true", F.filter(
-            F.coalesce("_spots", F.array().cast(per_document.schema["_spots"].dataType)),
-            lambda s: F.slice(words, s["begin"] + 1, F.size(s["window"])) == s["window"],
-        ))
+    occurring = let(words_of(F.col("text")), lambda words: F.filter(
+        "_spots", lambda s: F.slice(words, s["begin"] + 1, F.size(s["window"])) == s["window"]
+    ))
+    nothing = F.array().cast(per_document.schema["_spots"].dataType)
+    checked = documents.join(per_document, same, "left").withColumn(
+        "_true", F.when(F.col("_spots").isNotNull(), occurring).otherwise(nothing)
     )
     inside = F.flatten(F.transform(
         "_true", lambda s: F.sequence(s["begin"], s["begin"] + F.size(s["window"]) - 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _STEP = 128
 
 
-def _let(value: Column, body) -> Column:
+def let(value: Column, body) -> Column:
     """``body`` of a value that is worked out only once."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
@@ -34,7 +34,7 @@ def running_sums(numbers: Column) -> Column:
             lambda p: F.transform(F.slice(p["sums"], 2, F.lit(_STEP)), lambda total: total + p["base"]),
         ))
 
-    return _let(scans, lambda parts: _let(
+    return let(scans, lambda parts: let(
         _scan(F.transform(parts, lambda part: F.element_at(part, -1))), lambda bases: joined(parts, bases)
     ))
 
@@ -67,7 +67,7 @@ def match_spans(text: Column, found: Column, pattern: str) -> Column:
         )
 
     nothing = F.array().cast("array<struct<start:bigint,end:bigint,value:string,before:string>>")
-    return F.when(F.size(found) > 0, _let(pieces, placed)).otherwise(nothing)
+    return F.when(F.size(found) > 0, let(pieces, placed)).otherwise(nothing)
 
 
 def span_list(spans: Column) -> Column:

@@ -32,6 +32,8 @@ from chemledger.llm.staging import small_side, staged
 from chemledger.llm.word_hashes import shingle_set
 
 BANDS, ROWS = 24, 4
+#: Cells in which shared shingles are counted to bound an overlap.
+CELLS = 64
 #: Shingles whose hashes are held at a time; a bound on memory, not on what is read.
 _PIECE = 1 << 14
 
@@ -165,6 +167,8 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, components: DataFrame,
     For sets of x and y shingles the overlap must be at least p(x + y), with p =
     s / (1 + s) for a similarity of s. A set with u shingles that also occur in
     another component overlaps none there by more than u, so y <= u / p - x.
+    Counted apart in 64 cells by their hash, the shingles of a pair overlap by no
+    more than the sum of the smaller counts, which rules out most other pairs.
     """
     share = least_percent / (100 + least_percent)
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -184,7 +188,10 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, components: DataFrame,
         spread.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
         .where("_low < _high").select("shingle")
     )
-    reach = spread.join(across, "shingle").groupBy("node").agg(F.count("*").alias("_common"))
+    cell = F.pmod("shingle", F.lit(CELLS))
+    reach = spread.join(across, "shingle").groupBy("node").agg(
+        F.count("*").alias("_common"), F.array(*[F.count_if(cell == k) for k in range(CELLS)]).alias("cells")
+    )
     sized = staged(
         placed.join(reach, "node")
         .withColumn("most", F.floor(F.col("_common") / share + 1e-6) - F.col("n_shingles"))
@@ -192,10 +199,14 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, components: DataFrame,
         "reachable-members",
     )
     one, other = sized.where("outside").alias("one"), sized.alias("other")
+    overlap = F.aggregate(
+        F.zip_with("one.cells", "other.cells", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, n: total + n
+    )
     fits = (
         (F.col("one.band") == F.col("other.band")) & (F.col("one.key") == F.col("other.key"))
         & (F.col("one.component") != F.col("other.component"))
         & (F.col("other.n_shingles") <= F.col("one.most")) & (F.col("one.n_shingles") <= F.col("other.most"))
+        & (overlap >= share * (F.col("one.n_shingles") + F.col("other.n_shingles")) - 1e-6)
     )
     return one.join(other, fits).select(
         F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")

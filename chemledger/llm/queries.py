@@ -15,6 +15,7 @@ from chemledger.llm.exact_duplicates import find_exact_duplicates
 from chemledger.llm.language_id import predict_language, train_language_model
 from chemledger.llm.mixing import mix_sources, mixing_rows
 from chemledger.llm.near_duplicates import find_near_duplicates
+from chemledger.llm.repeated_passages import remove_repeated_passages
 from chemledger.llm.sharding import shard_rows
 from chemledger.llm.spans import span_list
 from chemledger.llm.staging import staged
@@ -122,3 +123,9 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_toxicity(model, documents).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes of each document in 100-byte passages that start earlier, and what is left."""
+    cut = remove_repeated_passages(_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

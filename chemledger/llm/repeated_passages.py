@@ -80,25 +80,43 @@ def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
 
 
+def _gathered(columns: list[str], rows: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+    """Join the columns of many documents into frames of some 50,000 rows."""
+    held, count = [], 0
+    for row in rows:
+        held.append(row)
+        count += len(row[0])
+        if count >= 50_000:
+            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held, strict=True)), strict=True)))
+            held, count = [], 0
+    if count:
+        yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held, strict=True)), strict=True)))
+
+
 def _first_digits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for doc, text in zip(batch["doc_no"], batch["text"], strict=True):
-            places, grams = anchors(_bytes(text))
-            yield pd.DataFrame({"gram": grams.view(np.int64), "doc_no": doc, "place": places})
+    def digits():
+        for batch in batches:
+            for doc, text in zip(batch["doc_no"], batch["text"], strict=True):
+                places, grams = anchors(_bytes(text))
+                yield grams.view(np.int64), np.full(len(places), doc), places
+
+    yield from _gathered(["gram", "doc_no", "place"], digits())
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of all windows around each repeated anchor."""
-    for batch in batches:
-        for doc, text, places in zip(batch["doc_no"], batch["text"], batch["places"], strict=True):
-            data, raw = _bytes(text), text.encode("utf-8", "surrogatepass")
-            places = np.unique(places)
-            begin = np.maximum(0, places + GRAM - LENGTH)
-            grams = [int(rolling_hashes(data[p : p + GRAM], GRAM).view(np.int64)[0]) for p in places]
-            yield pd.DataFrame({
-                "gram": grams, "doc_no": doc, "begin": begin,
-                "around": [raw[b : p + LENGTH] for b, p in zip(begin, places, strict=True)],
-            })
+    def pieces():
+        for batch in batches:
+            for doc, text, places in zip(batch["doc_no"], batch["text"], batch["places"], strict=True):
+                raw = text.encode("utf-8", "surrogatepass")
+                places = np.unique(places)
+                begin = np.maximum(0, places + GRAM - LENGTH)
+                grams = np.frombuffer(raw, dtype=np.uint8)[places[:, None] + np.arange(GRAM)]
+                around = np.empty(len(places), dtype=object)
+                around[:] = [raw[b : p + LENGTH] for b, p in zip(begin.tolist(), places.tolist(), strict=True)]
+                yield rolling_hashes(grams.ravel(), GRAM)[::GRAM].view(np.int64), np.full(len(places), doc), begin, around
+
+    yield from _gathered(["gram", "doc_no", "begin", "around"], pieces())
 
 
 def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -47,7 +47,7 @@ def compound_id_of_text(id_text: Column) -> Column:
     Anything else (a decimal point, a prefix, a sign, spaces, an overflow or
     NULL) gives NULL, which a load treats as a bad id.
     """
-    digits = id_text.rlike("^[0-9]{1,10}$")
+    digits = id_text.rlike(r"^[0-9]{1,10}\z")
     as_long = id_text.try_cast("bigint")
     return F.when(digits & (as_long <= INT_MAX), as_long.cast("int"))
 

@@ -54,7 +54,12 @@ def year_of_dir(year_dir: Column) -> Column:
     any other name gives NULL.
     """
     head = F.substring_index(year_dir, "_", 1)
-    return F.when(head.rlike("^[0-9]{1,9}$"), head.cast("int"))
+    return F.when(head.rlike(r"^[0-9]{1,9}\z"), head.cast("int"))
+
+
+def utc_date(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(moment, F.current_timezone()))
 
 
 def feed_dir_of_date(feed_date: Column) -> Column:

@@ -31,7 +31,7 @@ from chemledger.functions import (
     manifest_entry_file,
     year_of_dir,
 )
-from chemledger.functions.paths import BACK_DATA_SUFFIX, FRONT_DATA_SUFFIX
+from chemledger.functions.paths import BACK_DATA_SUFFIX, FRONT_DATA_SUFFIX, utc_date
 
 
 def existing_days(files: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def unread_files(files: DataFrame, manifest_lines: DataFrame, resolved: DataFram
 
 def late_files(files: DataFrame) -> DataFrame:
     """Frontfile chemicals files published after the day their directory names."""
-    published = F.to_date(F.col("modified_at"))
+    published = utc_date(F.col("modified_at"))
     late = files.where(
         (F.col("tree") == "frontfile")
         & F.col("path").endswith(FRONT_DATA_SUFFIX)

@@ -9,9 +9,12 @@ log row, so the two always move together. One writer at a time is assumed.
 
 Layout under the store location::
 
-    snapshots/v=<n>/     registry rows (compound columns and row_pos)
-    backlog/v=<n>/       backlog days (feed_date)
-    commits/version=<n>/ one row: version, snapshot it points at, kind, detail, time
+    snapshots/v=<id>/    registry rows (compound columns and row_pos)
+    backlog/v=<id>/      backlog days (feed_date)
+    commits/version=<n>/ one row: version, the folders it points at, kind, detail, time
+
+Every attempt to publish writes to folders of its own, so what a failed one
+left behind never stands in the way of the next.
     reports/             one row per load report or failure record
 """
 
@@ -41,6 +44,7 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("snapshot", T.LongType()),
+        T.StructField("backlog", T.LongType()),
         T.StructField("kind", T.StringType()),
         T.StructField("detail", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
@@ -60,6 +64,11 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+def _is_missing(error: Exception) -> bool:
+    """Whether a read failed because its folder is not there yet."""
+    return "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error)
+
+
 class KeyViolation(RuntimeError):
     """A snapshot would break the registry's primary key."""
 
@@ -78,7 +87,7 @@ class RegistryStore:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.location}/commits")
             last = log.orderBy(F.col("version").desc()).select("version", "snapshot").first()
         except Exception as exc:  # a store without any commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if _is_missing(exc):
                 return 0, 0
             raise
         if last is None:
@@ -106,7 +115,12 @@ class RegistryStore:
         v = self._version if version is None else version
         if v == 0:
             return self.spark.createDataFrame([], BACKLOG_SCHEMA)
-        return self.spark.read.schema(BACKLOG_SCHEMA).parquet(f"{self.location}/backlog/v={v}")
+        row = self.commits().where(F.col("version") == v).select("backlog").first()
+        if row is None:
+            raise ValueError(f"version {v} was never committed")
+        # Commits without the column name the folder by their version.
+        folder = v if row.backlog is None else row.backlog
+        return self.spark.read.schema(BACKLOG_SCHEMA).parquet(f"{self.location}/backlog/v={folder}")
 
     def commits(self) -> DataFrame:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.location}/commits")
@@ -114,7 +128,9 @@ class RegistryStore:
     def reports(self) -> DataFrame:
         try:
             return self.spark.read.schema(REPORT_SCHEMA).parquet(f"{self.location}/reports")
-        except Exception:
+        except Exception as exc:  # a store without any report yet
+            if not _is_missing(exc):
+                raise
             return self.spark.createDataFrame([], REPORT_SCHEMA)
 
     # writing -----------------------------------------------------------------
@@ -135,25 +151,26 @@ class RegistryStore:
         ``backlog=None`` carries the current backlog over.
         """
         v = self._version + 1
+        attempt = uuid.uuid4().int >> 65
         snapshot = self._snapshot
         if registry is not None:
-            snap = f"{self.location}/snapshots/v={v}"
+            snap = f"{self.location}/snapshots/v={attempt}"
             registry.select(*STORED_COLUMNS).write.mode("errorifexists").parquet(snap)
             written = self.spark.read.schema(REGISTRY_SCHEMA).parquet(snap)
             if check_key:
                 bad = key_violations(written.select("compound_id")).limit(5).collect()
                 if bad:
-                    raise KeyViolation(f"snapshot v={v} breaks the key: {[tuple(r) for r in bad]}")
-            snapshot = v
+                    raise KeyViolation(f"version {v} breaks the key: {[tuple(r) for r in bad]}")
+            snapshot = attempt
         if backlog is None:
             backlog = self.read_backlog()
         backlog.select("feed_date").distinct().write.mode("errorifexists").parquet(
-            f"{self.location}/backlog/v={v}"
+            f"{self.location}/backlog/v={attempt}"
         )
-        row = (v, snapshot, kind, json.dumps(detail or {}, default=str),
+        row = (v, snapshot, attempt, kind, json.dumps(detail or {}, default=str),
                dt.datetime.now(dt.timezone.utc))
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).drop("version").write.mode(
-            "errorifexists"
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).drop("version").coalesce(1).write.mode(
+            "append"
         ).parquet(f"{self.location}/commits/version={v}")
         self._version, self._snapshot = v, snapshot
         return v

@@ -11,7 +11,7 @@ A *request* names what one or more batches read:
 Resolution runs on metadata only (one row per file and manifest line), with
 equi-joins on the day or the path. The files chosen are then scanned once,
 however many batches read them, and the one-row-per-file assignment is
-broadcast back onto the compound rows. The result feeds
+joined back onto the compound rows. The result feeds
 :func:`chemledger.operators.registry.merge_batches`, which deduplicates all
 batches in a single shuffle by compound id.
 """
@@ -26,7 +26,7 @@ from chemledger.functions import FRONTFILE_ROOT
 from chemledger.functions.paths import BACK_DATA_SUFFIX, FRONT_DATA_SUFFIX
 from chemledger.operators.feed import keep_manifest_lines
 from chemledger.plans.feed import Feed
-from chemledger.sources.tsv import BROADCAST_FILE_LIMIT
+from chemledger.session import new_work_dir
 
 FILE_SCHEMA = T.StructType(
     [
@@ -142,20 +142,24 @@ def collect_files(files: DataFrame) -> list[tuple]:
     return [tuple(r) for r in files.select(*FILE_SCHEMA.fieldNames()).collect()]
 
 
-def batch_rows(feed: Feed, file_rows: list[tuple], line_numbers: bool = False) -> DataFrame:
+def batch_rows(
+    feed: Feed, file_rows: list[tuple], line_numbers: bool = False, folder: str | None = None
+) -> DataFrame:
     """Compound rows of the chosen files, tagged with their batch order.
 
     Columns: the order columns ``batch_seq, part_seq, feed_date, file_seq,
     line_seq`` (plus ``line_no`` on request), ``path``, the text and typed
-    compound fields, and ``problem``.
+    compound fields, and ``problem``. The result reads from ``folder``, where
+    the files' lines are kept (default: a new one in the shared folder).
     """
-    spark = feed.spark
-    assignment = spark.createDataFrame(file_rows, FILE_SCHEMA).where("in_catalog").drop("in_catalog")
-    if len(file_rows) <= BROADCAST_FILE_LIMIT:
-        assignment = F.broadcast(assignment)
+    folder = folder or new_work_dir(feed.spark, "feed-lines")
     paths = sorted({r[4] for r in file_rows if r[5]})
-    lines = feed.typed(paths, line_numbers=line_numbers).withColumnRenamed("row_seq", "line_seq")
-    return lines.join(assignment, "path")
+    lines = feed.typed(paths, folder=folder).withColumnRenamed("row_seq", "line_seq").drop("raw_text")
+    # Written, so that Spark knows its size when it chooses how to join it.
+    chosen = feed.spark.createDataFrame(file_rows, FILE_SCHEMA).where("in_catalog").drop("in_catalog")
+    chosen.coalesce(1).write.parquet(f"{folder}/chosen")
+    chosen = feed.spark.read.schema(chosen.schema).parquet(f"{folder}/chosen")
+    return (lines if line_numbers else lines.drop("line_no")).join(chosen, "path")
 
 
 def batch_failures(file_rows: list[tuple], rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chemledger.operators import feed as feed_ops
 from chemledger.sources.catalog import describe_files, list_feed_tree, visible_at
 from chemledger.sources.manifest import scan_manifests
-from chemledger.sources.tsv import read_headers, scan_feed_tsv, type_compound_fields
+from chemledger.sources.tsv import read_headers, scan_feed_tsv, stage_lines, type_compound_fields
 
 
 @dataclass(frozen=True)
@@ -50,16 +50,20 @@ class Feed:
         rows = self.files().where(F.col("kind") == kind).select("path").distinct().collect()
         return sorted(r.path for r in rows)
 
-    def headers(self, paths) -> DataFrame:
-        return read_headers(self.spark, self.root, paths)
+    def lines(self, paths) -> DataFrame:
+        """Every line of the given files, read once and kept in the shared folder."""
+        return stage_lines(self.spark, self.root, paths)
 
-    def scan(self, paths, line_numbers: bool = True) -> DataFrame:
+    def headers(self, paths, lines: DataFrame | None = None) -> DataFrame:
+        return read_headers(self.spark, self.root, paths, lines)
+
+    def scan(self, paths, lines: DataFrame | None = None, folder: str | None = None) -> DataFrame:
         """Text fields of every data line of the given files."""
-        return scan_feed_tsv(self.spark, self.root, paths, line_numbers=line_numbers)
+        return scan_feed_tsv(self.spark, self.root, paths, lines, folder)
 
-    def typed(self, paths, line_numbers: bool = True) -> DataFrame:
+    def typed(self, paths, lines: DataFrame | None = None, folder: str | None = None) -> DataFrame:
         """Scanned lines with ``compound_id`` and ``problem``."""
-        return type_compound_fields(self.scan(paths, line_numbers=line_numbers))
+        return type_compound_fields(self.scan(paths, lines, folder))
 
 
 def tsv_paths(feed: Feed) -> list[str]:

@@ -19,7 +19,7 @@ import datetime as dt
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.operators import feed as feed_ops
@@ -55,31 +55,30 @@ def stage(df: DataFrame, purpose: str = "batch") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _remove_folder(path: str) -> None:
-    """Best-effort removal of a folder this run created and no longer reads."""
-    try:
-        from pyarrow import fs as pafs
-
-        filesystem, inner = pafs.FileSystem.from_uri(path)
-        filesystem.delete_dir(inner)
-    except Exception:
-        pass
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created and no longer reads, on any file system Spark knows."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
-def staged(df: DataFrame, purpose: str = "batch"):
-    """Stage ``df`` for the duration of a load, then remove the staged copy.
+def staged_batch(feed: Feed, file_rows: list[tuple], purpose: str = "batch"):
+    """The chosen files' typed rows, staged for the duration of a load.
 
-    Use it only where everything read from the stage is written out (the
-    published snapshot) before the block ends.
+    The text they are parsed from is removed as soon as they are written, the
+    rows themselves when the block ends. Use it only where everything read from
+    the stage is written out (the published snapshot) before that.
     """
-    spark = df.sparkSession
-    path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
+    spark = feed.spark
+    path, text = new_work_dir(spark, purpose), new_work_dir(spark, "feed-lines")
     try:
+        try:
+            batch_rows(feed, file_rows, folder=text).write.parquet(path)
+        finally:
+            _remove_folder(spark, text)
         yield spark.read.parquet(path)
     finally:
-        _remove_folder(path)
+        _remove_folder(spark, path)
 
 
 def _raise_failures(failures: DataFrame) -> None:
@@ -152,7 +151,7 @@ def load_front_days(
     request = front_days_request(feed.spark, days, 1, as_of)
     _, files = front_batch_files(feed, request, one_per_dir)
     file_rows = collect_files(files)
-    with staged(batch_rows(feed, file_rows)) as rows:
+    with staged_batch(feed, file_rows) as rows:
         _raise_failures(batch_failures(file_rows, rows))
         return merge_and_publish(store, rows, on_conflict, label=label)
 
@@ -208,7 +207,7 @@ def load_frontfile_today(
     missing = [r.feed_date for r in status.where("NOT exists").select("feed_date").collect()]
     file_rows = collect_files(files)
     backlog = feed.spark.createDataFrame([(d,) for d in missing], "feed_date date")
-    with staged(batch_rows(feed, file_rows)) as rows:
+    with staged_batch(feed, file_rows) as rows:
         _raise_failures(batch_failures(file_rows, rows))
         return merge_and_publish(store, rows, on_conflict, backlog=backlog, label=f"today {today}")
 
@@ -237,7 +236,7 @@ def load_backfile_years(
     """
     request = backfile_request(feed, start_year, end_year, _as_timestamp(as_of))
     file_rows = collect_files(back_batch_files(feed, request))
-    with staged(batch_rows(feed, file_rows)) as rows:
+    with staged_batch(feed, file_rows) as rows:
         _raise_failures(batch_failures(file_rows, rows))
         return merge_and_publish(store, rows, on_conflict, label=f"backfile {start_year}-{end_year}")
 

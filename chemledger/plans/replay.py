@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 
 from chemledger.operators import feed as feed_ops
 from chemledger.operators.registry import REGISTRY_COLUMNS, first_per_key, merge_batches
-from chemledger.plans.batches import back_batch_files, batch_rows, front_batch_files
+from chemledger.plans.batches import back_batch_files, front_batch_files
 from chemledger.plans.feed import Feed, tsv_paths
-from chemledger.plans.loads import staged
+from chemledger.plans.loads import staged_batch
 from chemledger.sources.store import RegistryStore
 
 RUN_LOG_SCHEMA = T.StructType(
@@ -60,7 +60,7 @@ def _mode(run) -> str:
 
 def _file_problems(feed: Feed) -> set[str]:
     """Paths of data files holding at least one line that must fail a load."""
-    typed = feed.typed(tsv_paths(feed), line_numbers=False)
+    typed = feed.typed(tsv_paths(feed))
     bad = typed.where(F.col("problem").isNotNull()).select("path").distinct().collect()
     return {r.path for r in bad}
 
@@ -182,14 +182,13 @@ def replay_runs(feed: Feed, store: RegistryStore, runs: DataFrame, on_conflict:
     run_of_batch = spark.createDataFrame(
         [(b, log[key[0] - 1].run_id) for key, b in batch_of.items()], "batch_seq int, run_id bigint"
     )
-    source = batch_rows(feed, assigned) if assigned else None
-    if source is None:
+    if not assigned:
         changes = spark.createDataFrame([], "run_id bigint, compound_id int, smiles string, "
                                             "std_inchi string, std_inchikey string")
         changes.write.partitionBy("run_id").mode("errorifexists").parquet(changes_path)
         store.publish(None, final_backlog, kind="replay", detail={"runs": len(log)})
     else:
-        with staged(source, "replay-batch") as rows:
+        with staged_batch(feed, assigned, "replay-batch") as rows:
             changes = first_per_key(
                 rows.join(F.broadcast(run_of_batch), "batch_seq"), ["run_id", "compound_id"],
                 [F.col("batch_seq").desc(), F.col("part_seq"), F.col("file_seq"), F.col("line_seq")],

@@ -1,185 +1,183 @@
 """Read the gzip TSV chemicals files of the feed.
 
 Every file has a header line, and the column order varies between files, so
-columns are chosen **by heading**, never by position. Spark's CSV reader maps
-a schema by position, so the scan works in two steps:
-
-1. the header line of every file is read by a small distributed job that
-   opens each file and decodes only its first line;
-2. one CSV scan over all files (gzip is never split, so one file is read in
-   order by one task) yields positional fields, and a broadcast of the
-   per-file heading positions (one row per file, a size known before the
-   join) picks the four compound fields.
-
-Row order within a file is kept as ``row_seq`` (increasing down the file);
-``line_no``, the 1-based data-line number, costs one more aggregate and is
-only computed on request.
+columns are chosen **by heading**, never by position. A gzip file can only be
+read from its start, and its header has to be known before its lines can be
+named, so the scan works in two steps:
+
+1. all files are read once, as text, and their lines are written to the shared
+   folder with their order (:func:`stage_lines`);
+2. the first line of each file gives its headings, and every other line, blank
+   ones included, is parsed by them (:func:`scan_feed_tsv`).
+
+A quoted field may hold line breaks; the lines of such a record are joined
+again before parsing. A quote that is never closed joins nothing.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chemledger.functions import REQUIRED_HEADINGS, compound_id_of_text, load_problem
 from chemledger.functions.fields import null_tokens_to_null
-from chemledger.sources.files import absolute_path, qualify_root, relative_path
+from chemledger.session import new_work_dir
+from chemledger.sources.files import absolute_path, relative_path
 
 FIELD_NAMES = ("chem_id_text", "smiles", "std_inchi", "std_inchikey")
-HEADER_SCHEMA = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("header", T.ArrayType(T.StringType()))]
-)
-# A broadcast of one small row per file stays far below executor memory up to
-# this many files; beyond it the planner's own join choice is used.
-BROADCAST_FILE_LIMIT = 500_000
-
+LINE_SCHEMA = "path string, row_seq bigint, line string, opens boolean"
+CSV_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-def _first_lines(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import csv
-    import gzip
+# Text up to the quote that ends a quoted field; doubled quotes belong to the text.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_WHOLE_FIELDS = rf'(?:(?:"{_QUOTED}"[^\t]*+|(?!")[^\t]*+)\t)*+'
+# A line that leaves a quoted field open, when it starts outside of one or inside.
+OPENS_QUOTE = rf'\A{_WHOLE_FIELDS}"{_QUOTED}\z'
+STAYS_QUOTED = rf'\A{_QUOTED}(?:"[^\t]*+\t{_WHOLE_FIELDS}"{_QUOTED})?+\z'
 
-    from pyarrow import fs as pafs
 
-    filesystem, base = pafs.FileSystem.from_uri(root)
-    for batch in batches:
-        headers = []
-        for rel in batch["path"]:
-            with filesystem.open_input_stream(base.rstrip("/") + "/" + rel, compression=None) as raw:
-                with gzip.GzipFile(fileobj=raw) as text:
-                    first = text.readline().decode("utf-8")
-            first = first[:-1] if first.endswith("\n") else first
-            first = first[:-1] if first.endswith("\r") else first
-            headers.append(next(csv.reader([first], delimiter="\t", quotechar='"')) if first else None)
-        yield pd.DataFrame({"path": batch["path"], "header": headers})
+def stage_lines(
+    spark: SparkSession, root: str, paths: Sequence[str], folder: str | None = None
+) -> DataFrame:
+    """``path, row_seq, line``: every line of the files, headers and blank lines too.
 
+    The files are decompressed once; the lines are kept as Parquet in
+    ``folder`` (default: a new one in the shared folder). ``row_seq`` counts up
+    by one within a file. An unreadable file fails the job.
+    """
+    folder = folder or new_work_dir(spark, "feed-lines")
+    if paths:
+        lines = spark.read.text([absolute_path(root, p) for p in sorted(set(paths))], lineSep="\n").select(
+            relative_path(F.col("_metadata.file_path"), root).alias("path"),
+            F.monotonically_increasing_id().alias("row_seq"),
+            F.col("value").alias("line"),
+            (F.contains("value", F.lit('"')) & F.col("value").rlike(OPENS_QUOTE)).alias("opens"),
+        )
+    else:
+        lines = spark.createDataFrame([], LINE_SCHEMA)
+    lines.write.parquet(f"{folder}/lines")
+    lines = spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/lines")
+    opened = lines.where("opens").select("path").distinct()
+    if not opened.isEmpty():
+        # Only files with such a line pay for putting their lines in order.
+        joined = _join_quoted_lines(lines.join(opened, "path", "left_semi"))
+        whole = lines.join(opened, "path", "left_anti").select(*joined.columns)
+        whole.unionByName(joined).write.parquet(f"{folder}/records")
+        lines = spark.read.schema(joined.schema).parquet(f"{folder}/records")
+    return lines.select("path", "row_seq", "line")
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """One row per record: lines inside an open quote are joined to the one that opened it."""
+    in_file = Window.partitionBy("path").orderBy("row_seq")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    # A line either sets the state (open or not), turns it round, or leaves it as it was.
+    stays = F.col("line").rlike(STAYS_QUOTED)
+    told = lines.withColumn("stays", stays).withColumn(
+        "turns", F.coalesce(F.sum((F.col("opens") & ~F.col("stays")).cast("int")).over(earlier), F.lit(0))
+    )
+    last_set = F.last(
+        F.when(F.col("opens") == F.col("stays"), F.struct(F.col("opens").alias("open"), "turns")), ignorenulls=True
+    ).over(earlier)
+    turned = (F.col("turns") - F.coalesce(F.col("set.turns"), F.lit(0))) % 2 == 1
+    inside = told.withColumn("set", last_set).withColumn(
+        "inside", F.coalesce(F.col("set.open"), F.lit(False)) != turned
+    )
+    records = inside.withColumn("record", F.sum((~F.col("inside")).cast("int")).over(in_file)).withColumn(
+        "never_closed",
+        F.min(F.when(F.col("inside"), F.col("stays")).otherwise(F.col("opens"))).over(
+            Window.partitionBy("path", "record")
+        ),
+    )
+    first = F.min("row_seq").over(Window.partitionBy("path", "record"))
+    grouped = (
+        records.withColumn("first", F.when(F.col("never_closed"), F.col("row_seq")).otherwise(first))
+        .groupBy("path", "first")
+        .agg(F.array_sort(F.collect_list(F.struct("row_seq", "line"))).alias("parts"))
+    )
+    start = F.min("first").over(Window.partitionBy("path"))
+    return grouped.select(
+        "path",
+        (start + F.row_number().over(Window.partitionBy("path").orderBy("first")) - 1).alias("row_seq"),
+        F.array_join(F.col("parts.line"), "\n").alias("line"),
+    )
 
-def _arrow_can_open(root: str) -> bool:
-    try:
-        from pyarrow import fs as pafs
 
-        pafs.FileSystem.from_uri(qualify_root(root))
-        return True
-    except Exception:
-        return False
+def _cells(line: Column, width: int) -> Column:
+    """The fields of a line as a struct ``c0, c1, ...``; NULL where it is short."""
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    return F.from_csv(F.regexp_replace(line, "\\r\\z", ""), schema, CSV_OPTIONS)
 
 
-def read_headers(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """``(path, header)`` for gzip TSV files: the headings of each first line.
+def _as_array(cells: str, width: int) -> Column:
+    return F.array(*[F.col(f"{cells}.c{i}") for i in range(width)])
 
-    Only the first line of each file is decompressed, by a small distributed
-    job that opens the files through the Arrow file-system layer. Where that
-    layer cannot open the mirror's scheme, Spark's own text source reads the
-    files instead and keeps each first line (the whole file is decompressed
-    then). A file without a header line gets a NULL header; an unreadable
-    file fails the job.
-    """
-    if paths and not _arrow_can_open(root):
-        return _headers_by_spark(spark, root, paths)
-    listing = spark.createDataFrame([(p,) for p in paths], "path string")
-    slices = max(1, min(len(paths) // 32 + 1, spark.sparkContext.defaultParallelism * 4))
-    reader = functools.partial(_first_lines, qualify_root(root))
-    return listing.repartition(slices).mapInPandas(reader, HEADER_SCHEMA)
-
-
-def _headers_by_spark(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    lines = spark.read.text([absolute_path(root, p) for p in paths]).select(
-        relative_path(F.col("_metadata.file_path"), root).alias("path"),
-        F.monotonically_increasing_id().alias("_seq"),
-        "value",
-    )
-    first = lines.groupBy("path").agg(F.min_by("value", "_seq").alias("_line"))
-    line = F.regexp_replace("_line", "\\r\\z", "")
-    listed = spark.createDataFrame([(p,) for p in paths], "path string")
-    return listed.join(first, "path", "left").select(
-        "path", F.when(line != "", F.split(line, "\t")).alias("header")
-    )
 
+def _first_lines(lines: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
+    """``path, first_seq, header`` of each file, and the largest number of headings."""
+    folder = folder or new_work_dir(lines.sparkSession, "feed-headers")
+    first = lines.groupBy("path").agg(F.min("row_seq").alias("first_seq"), F.min_by("line", "row_seq").alias("line"))
+    # Written, so that Spark knows its size when it chooses how to join it.
+    first.write.parquet(folder)
+    first = lines.sparkSession.read.schema(first.schema).parquet(folder)
+    width = first.agg(F.max(F.size(F.split("line", "\t")))).first()[0] or 1
+    parsed = first.withColumn("cells", _cells(F.col("line"), width))
+    header = F.when(F.trim("line") != "", F.slice(_as_array("cells", width), 1, F.size(F.split("line", "\t"))))
+    return parsed.select("path", "first_seq", header.alias("header")), width
 
-def _heading_positions(header: Column) -> list[Column]:
-    out = []
-    for heading, name in zip(REQUIRED_HEADINGS, FIELD_NAMES):
-        pos = F.array_position(header, heading)
-        out.append(F.when(pos > 0, pos.cast("int")).alias("_pos_" + name))
-    return out
 
+def read_headers(
+    spark: SparkSession, root: str, paths: Sequence[str], lines: DataFrame | None = None
+) -> DataFrame:
+    """``(path, header)`` for gzip TSV files: the headings of each first line.
 
-def _pick(pos: Column, width: int) -> Column:
-    expr = F.lit(None).cast("string")
-    for i in range(width, 0, -1):
-        expr = F.when(pos == i, F.col(f"_c{i - 1}")).otherwise(expr)
-    return expr
+    ``lines`` are the files' staged lines, if they have been read already. A
+    file without a header line gets a NULL header.
+    """
+    lines = stage_lines(spark, root, paths) if lines is None else lines
+    listed = spark.createDataFrame([(p,) for p in sorted(set(paths))], "path string")
+    return listed.join(_first_lines(lines)[0].select("path", "header"), "path", "left")
 
 
 def scan_feed_tsv(
     spark: SparkSession,
     root: str,
     paths: Sequence[str],
-    headers: DataFrame | None = None,
-    line_numbers: bool = True,
+    lines: DataFrame | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
-    """One row per data line of the given gzip TSV files.
+    """One row per data line of the given gzip TSV files, blank lines included.
 
     Columns: ``path`` (catalog path), ``row_seq`` (order within the file),
-    ``line_no`` when requested, the four text fields
-    ``chem_id_text, smiles, std_inchi, std_inchikey`` and ``has_all_columns``
-    (the header holds all four required headings). A field is NULL when the
-    line is short, the heading is absent, or its text is a missing-value
-    token; other text is verbatim, backslashes included.
+    ``line_no`` (1-based), the four text fields ``chem_id_text, smiles,
+    std_inchi, std_inchikey``, ``has_all_columns`` (the header holds all four
+    required headings) and ``raw_text``, the line as written. A field is NULL
+    when the line is short, the heading is absent, or its text is a
+    missing-value token; other text is verbatim, backslashes included.
+
+    ``lines`` are the files' staged lines, if they have been read already.
+    Otherwise they are staged in ``folder``, which the result reads from.
     """
-    paths = sorted(set(paths))
-    if headers is None:
-        headers = read_headers(spark, root, paths)
-    position_rows = headers.select("path", *_heading_positions(F.col("header"))).collect()
-    pos_names = ["_pos_" + n for n in FIELD_NAMES]
-    width = max([1] + [r[c] or 0 for r in position_rows for c in pos_names])
-    pos_schema = T.StructType(
-        [T.StructField("path", T.StringType())]
-        + [T.StructField(c, T.IntegerType()) for c in pos_names]
+    if lines is None:
+        folder = folder or new_work_dir(spark, "feed-lines")
+        lines = stage_lines(spark, root, paths, folder)
+    files, width = _first_lines(lines, folder and f"{folder}/headers")
+    positions = [F.array_position("header", heading) for heading in REQUIRED_HEADINGS]
+    files = files.select(
+        "path", "first_seq", *[F.coalesce(p, F.lit(0)).cast("int").alias(n) for p, n in zip(positions, FIELD_NAMES)]
     )
-    positions = spark.createDataFrame([tuple(r) for r in position_rows], pos_schema)
-    if len(position_rows) <= BROADCAST_FILE_LIMIT:
-        positions = F.broadcast(positions)
-
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    if not paths:
-        raw = spark.createDataFrame([], schema.add("_uri", T.StringType()))
-        uri = F.col("_uri")
-    else:
-        raw = (
-            spark.read.schema(schema)
-            .options(sep="\t", header=True, quote='"', escape='"', multiLine=True,
-                     mode="PERMISSIVE", encoding="UTF-8")
-            .csv([absolute_path(root, p) for p in paths])
-        )
-        uri = F.col("_metadata.file_path")
-    rows = raw.select(
-        relative_path(uri, root).alias("path"),
-        F.monotonically_increasing_id().alias("row_seq"),
-        *[F.col(f"_c{i}") for i in range(width)],
+    rows = lines.join(files, "path").where("row_seq > first_seq").withColumn("cells", _cells(F.col("line"), width))
+    rows = rows.withColumn("cells", _as_array("cells", width))
+    return rows.select(
+        "path",
+        (F.col("row_seq") - F.col("first_seq")).alias("line_no"),
+        "row_seq",
+        *[null_tokens_to_null(F.get("cells", F.col(n) - 1)).alias(n) for n in FIELD_NAMES],
+        (F.least(*FIELD_NAMES) > 0).alias("has_all_columns"),
+        F.col("line").alias("raw_text"),
     )
-    joined = rows.join(positions, "path")
-    fields = [
-        null_tokens_to_null(_pick(F.col("_pos_" + n), width)).alias(n) for n in FIELD_NAMES
-    ]
-    has_all = F.lit(True)
-    for c in pos_names:
-        has_all = has_all & F.col(c).isNotNull()
-    out = joined.select("path", "row_seq", *fields, has_all.alias("has_all_columns"))
-    if line_numbers:
-        first = rows.groupBy("path").agg(F.min("row_seq").alias("_first"))
-        if len(position_rows) <= BROADCAST_FILE_LIMIT:
-            first = F.broadcast(first)
-        out = out.join(first, "path").select(
-            "path",
-            (F.col("row_seq") - F.col("_first") + 1).alias("line_no"),
-            *[c for c in out.columns if c != "path"],
-        )
-    return out
 
 
 def type_compound_fields(lines: DataFrame) -> DataFrame:

@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from chemledger.functions import strip_stereo
 from chemledger.operators import linking
 from chemledger.operators.registry import current_registry, first_per_key, merge_batches
-from chemledger.plans.batches import batch_failures, batch_rows, collect_files, front_batch_files
+from chemledger.plans.batches import batch_failures, collect_files, front_batch_files
 from chemledger.plans.feed import Feed
-from chemledger.plans.loads import staged
+from chemledger.plans.loads import staged_batch
 from chemledger.sources.catalog import describe_files
 from chemledger.sources.files import qualify_root, relative_path
 from chemledger.sources.store import RegistryStore
@@ -163,7 +163,7 @@ class FrontfileIngest:
         )
         _, chosen = front_batch_files(feed, request)
         file_rows = collect_files(chosen)
-        with staged(batch_rows(feed, file_rows), "stream-batch") as rows:
+        with staged_batch(feed, file_rows, "stream-batch") as rows:
             self._load_rows(feed, pending, batch_id, file_rows, rows)
 
     def _load_rows(self, feed: Feed, pending: list, batch_id, file_rows, rows) -> None:

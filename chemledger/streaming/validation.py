@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chemledger.plans import reports
 from chemledger.sources.catalog import describe_files
-from chemledger.sources.tsv import read_headers, scan_feed_tsv, type_compound_fields
+from chemledger.sources.tsv import read_headers, scan_feed_tsv, stage_lines, type_compound_fields
 
 QUALITY_SCHEMA = (
     "path string, modified_at timestamp, data_rows bigint, missing_column boolean, "
@@ -37,8 +37,9 @@ class FeedValidation:
         paths = sorted(r.path for r in arrived.select("path").distinct().collect())
         if not paths:
             return
-        headers = read_headers(self.spark, self.root, paths)
-        typed = type_compound_fields(scan_feed_tsv(self.spark, self.root, paths, headers=headers))
+        lines = stage_lines(self.spark, self.root, paths)
+        headers = read_headers(self.spark, self.root, paths, lines)
+        typed = type_compound_fields(scan_feed_tsv(self.spark, self.root, paths, lines))
         reports.quarantine_lines(typed).write.mode("overwrite").parquet(
             f"{self.state_dir}/quarantine/batch_id={batch_id}"
         )

@@ -239,10 +239,33 @@ def test_stream_from_the_tree_itself(spark, mirror, scratch):
                         "2019-01-25": "loaded", "2019-01-26": "loaded"}
 
 
-def test_header_pass_through_spark_matches(spark, mirror):
-    from chemledger.sources.tsv import _headers_by_spark, read_headers
-
+def test_blank_and_quoted_lines_are_kept(spark, scratch):
+    # Made-up lines for the test: a blank line, a quoted line break, a quote
+    # inside a field, and one that is never closed.
+    rel = f"{FRONT}/2019/04/01/l.chemicals.tsv.gz"
+    _write(scratch, rel, [
+        HEADER, "1\ta\tI\tK", "", '2\t"b', 'c""d', '\te"\tI\tK', '3\t5" f\tI\tK', '4\t"g\tI\tK', "5\th\tI\tK",
+    ])
+    rows = Feed.listed(spark, scratch).typed([rel]).orderBy("line_no").collect()
+    assert [r.line_no for r in rows] == [1, 2, 3, 4, 5, 6]
+    assert [r.compound_id for r in rows] == [1, None, 2, 3, 4, 5]
+    assert [r.smiles for r in rows][:4] == ["a", None, 'b\nc"d\n\te', '5" f'] and rows[5].smiles == "h"
+    assert rows[1].problem == "bad_id" and rows[1].raw_text == ""
+
+
+def test_file_without_header_fails_the_load(spark, scratch):
+    rel = f"{FRONT}/2019/04/02/l.chemicals.tsv.gz"
+    _write(scratch, rel, ["", "", ""])
+    feed = Feed.listed(spark, scratch)
+    assert [(r.line_no, r.problem) for r in feed.typed([rel]).orderBy("line_no").collect()] == [
+        (1, "missing_column"), (2, "missing_column")]
+    assert feed.headers([rel]).first().header is None
+    store = RegistryStore.create(spark, scratch + "-store")
+    with pytest.raises(LoadFailure, match="missing_column"):
+        loads.load_frontfile_day(feed, store, 2, 4, 2019)
+
+
+def test_headers_of_files(spark, mirror):
     paths = sorted(r.path for r in Feed.listed(spark, mirror).catalog.collect() if r.path.endswith(".tsv.gz"))
-    by_arrow = {r.path: r.header for r in read_headers(spark, mirror, paths).collect()}
-    by_spark = {r.path: r.header for r in _headers_by_spark(spark, mirror, paths).collect()}
-    assert by_arrow == by_spark and all(h == HEADER.split("\t") for h in by_arrow.values())
+    headers = {r.path: r.header for r in Feed.listed(spark, mirror).headers(paths).collect()}
+    assert sorted(headers) == paths and all(h == HEADER.split("\t") for h in headers.values())

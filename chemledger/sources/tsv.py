@@ -106,13 +106,11 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
 
 
 def _cells(line: Column, width: int) -> Column:
-    """The fields of a line as a struct ``c0, c1, ...``; NULL where it is short."""
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    return F.from_csv(F.regexp_replace(line, "\\r\\z", ""), schema, CSV_OPTIONS)
-
-
-def _as_array(cells: str, width: int) -> Column:
-    return F.array(*[F.col(f"{cells}.c{i}") for i in range(width)])
+    """The fields of a line as an array; only lines with quotes need the CSV parser."""
+    text = F.regexp_replace(line, "\\r\\z", "")
+    parsed = F.from_csv(text, ", ".join(f"c{i} string" for i in range(width)), CSV_OPTIONS)
+    quoted = F.transform(F.array(parsed), lambda p: F.array(*[p[f"c{i}"] for i in range(width)]))
+    return F.when(F.contains(line, F.lit('"')), F.get(quoted, F.lit(0))).otherwise(F.split(text, "\t"))
 
 
 def _first_lines(lines: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
@@ -124,7 +122,7 @@ def _first_lines(lines: DataFrame, folder: str | None = None) -> tuple[DataFrame
     first = lines.sparkSession.read.schema(first.schema).parquet(folder)
     width = first.agg(F.max(F.size(F.split("line", "\t")))).first()[0] or 1
     parsed = first.withColumn("cells", _cells(F.col("line"), width))
-    header = F.when(F.trim("line") != "", F.slice(_as_array("cells", width), 1, F.size(F.split("line", "\t"))))
+    header = F.when(F.trim("line") != "", F.col("cells"))
     return parsed.select("path", "first_seq", header.alias("header")), width
 
 
@@ -169,7 +167,6 @@ def scan_feed_tsv(
         "path", "first_seq", *[F.coalesce(p, F.lit(0)).cast("int").alias(n) for p, n in zip(positions, FIELD_NAMES)]
     )
     rows = lines.join(files, "path").where("row_seq > first_seq").withColumn("cells", _cells(F.col("line"), width))
-    rows = rows.withColumn("cells", _as_array("cells", width))
     return rows.select(
         "path",
         (F.col("row_seq") - F.col("first_seq")).alias("line_no"),

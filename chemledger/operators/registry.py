@@ -17,6 +17,9 @@ shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,76 +82,66 @@ def max_row_pos(stored: DataFrame) -> int:
     return 0 if value is None else int(value)
 
 
-def merge_batches(stored: DataFrame, batch: DataFrame, on_conflict: str = "replace") -> DataFrame:
-    """Merge batch rows into a stored registry with one shuffle by id.
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join by key, NULLs being equal; only the keys of ``others`` are read."""
+    named = others.select(*[F.col(k).alias(f"_other_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys])
+    return rows.join(named, same, how)
 
-    ``batch`` holds the four compound columns and :data:`BATCH_ORDER`; it may
-    span several batches (``batch_seq``) and need not be deduplicated. Within
-    a batch the first row per id wins. Across batches and against the stored
+
+def _one_per_key(stored: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Stored rows with one left per key; only rows of repeated keys are shuffled."""
+    repeated = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return _matching(stored, repeated, keys, "left_anti").unionByName(
+        first_per_key(_matching(stored, repeated, keys, "left_semi"), keys, [order])
+    )
+
+
+def merge_batches(
+    stored: DataFrame,
+    batch: DataFrame,
+    on_conflict: str = "replace",
+    keys: Sequence[str] = ("compound_id",),
+    columns: Sequence[str] = REGISTRY_COLUMNS,
+) -> DataFrame:
+    """Merge batch rows into a stored table without shuffling the stored rows.
+
+    ``stored`` holds ``columns`` (the ``keys`` among them) and ``row_pos``;
+    ``batch`` holds ``columns`` and :data:`BATCH_ORDER`. The batch may span
+    several batches (``batch_seq``) and need not be deduplicated. Within a
+    batch the first row per key wins. Across batches and against the stored
     rows:
 
-    * ``replace``: the latest batch holding the id wins, else the stored row
-      with the highest ``row_pos``; stored rows with a NULL id all stay;
+    * ``replace``: the latest batch holding the key wins, else the stored row
+      with the highest ``row_pos``; stored rows with a NULL in the key all stay,
+      batch rows with one are left out;
     * ``keep``: the stored row with the lowest ``row_pos`` wins, else the
-      earliest batch holding the id; NULL-id stored rows collapse to one.
+      earliest batch holding the key; NULL is a key value like any other.
 
-    Whole rows are taken, NULL fields included, and no id is removed. Rows
+    Whole rows are taken, NULL fields included, and no key is removed. Rows
     taken from the batch get new ``row_pos`` values above every stored one.
+
+    Stored rows are only matched against keys, so a small batch is broadcast and
+    the wide columns of a large table stay where they are.
     """
     if on_conflict not in ("replace", "keep"):
         raise ValueError(f"on_conflict must be 'replace' or 'keep', not {on_conflict!r}")
-    replace = on_conflict == "replace"
     base = max_row_pos(stored) + 1
-
-    nulls = F.lit(None)
-    old = stored.select(
-        *REGISTRY_COLUMNS,
-        F.lit(0).alias("_src"),
-        nulls.cast("int").alias("batch_seq"),
-        nulls.cast("int").alias("part_seq"),
-        nulls.cast("int").alias("file_seq"),
-        nulls.cast("bigint").alias("line_seq"),
-        F.col("row_pos"),
-    )
-    new = batch.select(
-        *REGISTRY_COLUMNS,
-        F.lit(1).alias("_src"),
-        *[F.col(c) for c in BATCH_ORDER],
-        nulls.cast("bigint").alias("row_pos"),
-    )
-    rows = old.unionByName(new)
-    if replace:
-        order = [
-            F.col("_src").desc(),
-            F.col("batch_seq").desc(),
-            F.col("part_seq").asc(),
-            F.col("file_seq").asc(),
-            F.col("line_seq").asc(),
-            F.col("row_pos").desc(),
-        ]
-        kept_null_ids = stored.where(F.col("compound_id").isNull()).select(*STORED_COLUMNS)
-        keyed = rows.where(F.col("compound_id").isNotNull())
+    old = stored.select(*columns, "row_pos")
+    within = [F.col(c).asc() for c in BATCH_ORDER[1:]]
+    if on_conflict == "replace":
+        complete = reduce(and_, [F.col(k).isNotNull() for k in keys])
+        batch = batch.where(complete)
+        untouched = _matching(old, batch.select(*keys).distinct(), keys, "left_anti")
+        kept = _one_per_key(untouched.where(complete), keys, F.col("row_pos").desc()).unionByName(
+            untouched.where(~complete)
+        )
+        taken = first_per_key(batch, keys, [F.col("batch_seq").desc(), *within])
     else:
-        order = [
-            F.col("_src").asc(),
-            F.col("row_pos").asc(),
-            F.col("batch_seq").asc(),
-            F.col("part_seq").asc(),
-            F.col("file_seq").asc(),
-            F.col("line_seq").asc(),
-        ]
-        kept_null_ids = None
-        keyed = rows
-    winners = first_per_key(keyed, ["compound_id"], order)
-    out = winners.select(
-        *REGISTRY_COLUMNS,
-        F.when(F.col("_src") == 0, F.col("row_pos"))
-        .otherwise(F.lit(base) + F.monotonically_increasing_id())
-        .alias("row_pos"),
-    )
-    if kept_null_ids is not None:
-        out = out.unionByName(kept_null_ids)
-    return out
+        kept = _one_per_key(old, keys, F.col("row_pos").asc())
+        taken = first_per_key(_matching(batch, old, keys, "left_anti"), keys, [F.col("batch_seq").asc(), *within])
+    numbered = taken.select(*columns, (F.lit(base) + F.monotonically_increasing_id()).alias("row_pos"))
+    return kept.unionByName(numbered)
 
 
 def append_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -181,13 +174,17 @@ def number_in_order(df: DataFrame, order: Sequence[Column], start: int) -> DataF
         (r["_p"], r["_n"])
         for r in ordered.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
     )
-    offset = F.lit(None).cast("bigint")
-    running = 0
-    for p, n in counts:
-        offset = F.when(part == p, F.lit(running)).otherwise(offset)
-        running += n
-    within = F.col("_mid").bitwiseAND(F.lit(low_bits))
-    return ordered.withColumn("row_pos", F.lit(start) + offset + within).drop("_mid")
+    sizes = [n for _, n in counts]
+    offsets = df.sparkSession.createDataFrame(
+        [(p, start + before) for (p, _), before in zip(counts, accumulate(sizes, initial=0))],
+        "_part bigint, _offset bigint",
+    )
+    # One row per partition, so the offsets are always small enough to broadcast.
+    return (
+        ordered.join(F.broadcast(offsets), part == F.col("_part"))
+        .withColumn("row_pos", F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(low_bits)))
+        .drop("_mid", "_part", "_offset")
+    )
 
 
 def _differs(a: str, b: str) -> Column:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chemledger.functions import REQUIRED_HEADINGS
 from chemledger.operators import feed as feed_ops
 from chemledger.sources.catalog import describe_files, list_feed_tree, visible_at
 from chemledger.sources.manifest import scan_manifests
@@ -17,23 +18,26 @@ from chemledger.sources.tsv import read_headers, scan_feed_tsv, stage_lines, typ
 class Feed:
     """A feed mirror: files under ``root`` described by ``catalog``.
 
-    ``catalog`` needs ``path`` (relative to root) and ``modified_at``.
+    ``catalog`` needs ``path`` (relative to root) and ``modified_at``. The
+    ``headings`` of the id, SMILES, InChI and InChIKey columns are those of the
+    feed's files; a file that lacks one cannot be loaded.
     """
 
     spark: SparkSession
     root: str
     catalog: DataFrame
+    headings: tuple[str, ...] = REQUIRED_HEADINGS
 
     @classmethod
-    def listed(cls, spark: SparkSession, root: str) -> "Feed":
+    def listed(cls, spark: SparkSession, root: str, headings: tuple[str, ...] = REQUIRED_HEADINGS) -> "Feed":
         """The mirror as it is now, listed from the file system."""
-        return cls(spark, root, list_feed_tree(spark, root))
+        return cls(spark, root, list_feed_tree(spark, root), headings)
 
     def as_of(self, moment) -> "Feed":
         """The mirror as it stood at ``moment``: later files do not exist yet."""
         if moment is None:
             return self
-        return Feed(self.spark, self.root, visible_at(self.catalog, moment))
+        return replace(self, catalog=visible_at(self.catalog, moment))
 
     def files(self) -> DataFrame:
         return describe_files(self.catalog.select("path", "modified_at"))
@@ -59,7 +63,7 @@ class Feed:
 
     def scan(self, paths, lines: DataFrame | None = None, folder: str | None = None) -> DataFrame:
         """Text fields of every data line of the given files."""
-        return scan_feed_tsv(self.spark, self.root, paths, lines, folder)
+        return scan_feed_tsv(self.spark, self.root, paths, lines, folder, self.headings)
 
     def typed(self, paths, lines: DataFrame | None = None, folder: str | None = None) -> DataFrame:
         """Scanned lines with ``compound_id`` and ``problem``."""

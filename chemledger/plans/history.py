@@ -88,27 +88,28 @@ def registry_as_of_day(feed: Feed, stored: DataFrame, first_day: dt.date, day: d
     return merge_batches(stored, rows, "replace")
 
 
-def month_batch_vs_daily(feed: Feed, stored: DataFrame, year: int, month: int) -> DataFrame:
-    """Ids whose row differs between a one-batch month load and daily loads."""
+def month_batch_vs_daily(feed: Feed, year: int, month: int) -> DataFrame:
+    """Ids whose row differs between a one-batch month load and daily loads.
+
+    Either way an id in the month takes its row from the month, so the stored
+    registry has no part in it: one load takes the id's first row of its first
+    day, the other the first row of its last day.
+    """
     first, last, _ = feed_ops.period_bounds(None, month, year)
     days = existing_days_in(feed, first, last)
     rows = checked_rows(feed, days_request(feed.spark, days, one_batch=True))
-    as_month = merge_batches(stored, rows, "replace")
-    as_days = merge_batches(
-        stored, rows.withColumn("batch_seq", F.col("part_seq")).withColumn("part_seq", F.lit(1)),
-        "replace",
-    )
-    a = as_month.select(*[F.col(c).alias("a_" + c) for c in REGISTRY_COLUMNS])
-    b = as_days.select(*[F.col(c).alias("b_" + c) for c in REGISTRY_COLUMNS])
-    diff = a.join(b, a["a_compound_id"] == b["b_compound_id"]).where(
-        ~F.col("a_smiles").eqNullSafe(F.col("b_smiles"))
-        | ~F.col("a_std_inchi").eqNullSafe(F.col("b_std_inchi"))
-        | ~F.col("a_std_inchikey").eqNullSafe(F.col("b_std_inchikey"))
-    ).select(F.col("a_compound_id").alias("compound_id"))
-    holders = rows.groupBy("compound_id").agg(
-        F.min("feed_date").alias("batch_day"), F.max("feed_date").alias("daily_day")
+    row = F.struct(*REGISTRY_COLUMNS[1:])
+    return (
+        rows.groupBy("compound_id")
+        .agg(
+            F.min_by(row, F.struct("part_seq", "file_seq", "line_seq")).alias("_as_month"),
+            F.min_by(row, F.struct(-F.col("part_seq"), "file_seq", "line_seq")).alias("_as_days"),
+            F.min("feed_date").alias("batch_day"),
+            F.max("feed_date").alias("daily_day"),
+        )
+        .where(~F.col("_as_month").eqNullSafe(F.col("_as_days")))
+        .select("compound_id", "batch_day", "daily_day")
     )
-    return diff.join(holders, "compound_id").select("compound_id", "batch_day", "daily_day")
 
 
 def registry_growth_by_day(feed: Feed, stored: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:

@@ -12,10 +12,10 @@ Layout under the store location::
     snapshots/v=<id>/    registry rows (compound columns and row_pos)
     backlog/v=<id>/      backlog days (feed_date)
     commits/version=<n>/ one row: version, the folders it points at, kind, detail, time
+    reports/             one row per load report or failure record
 
 Every attempt to publish writes to folders of its own, so what a failed one
 left behind never stands in the way of the next.
-    reports/             one row per load report or failure record
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _is_missing(error: Exception) -> bool:
+def is_missing(error: Exception) -> bool:
     """Whether a read failed because its folder is not there yet."""
     return "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error)
 
@@ -87,7 +87,7 @@ class RegistryStore:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.location}/commits")
             last = log.orderBy(F.col("version").desc()).select("version", "snapshot").first()
         except Exception as exc:  # a store without any commit yet
-            if _is_missing(exc):
+            if is_missing(exc):
                 return 0, 0
             raise
         if last is None:
@@ -129,7 +129,7 @@ class RegistryStore:
         try:
             return self.spark.read.schema(REPORT_SCHEMA).parquet(f"{self.location}/reports")
         except Exception as exc:  # a store without any report yet
-            if not _is_missing(exc):
+            if not is_missing(exc):
                 raise
             return self.spark.createDataFrame([], REPORT_SCHEMA)
 

@@ -145,6 +145,7 @@ def scan_feed_tsv(
     paths: Sequence[str],
     lines: DataFrame | None = None,
     folder: str | None = None,
+    headings: Sequence[str] = REQUIRED_HEADINGS,
 ) -> DataFrame:
     """One row per data line of the given gzip TSV files, blank lines included.
 
@@ -157,12 +158,14 @@ def scan_feed_tsv(
 
     ``lines`` are the files' staged lines, if they have been read already.
     Otherwise they are staged in ``folder``, which the result reads from.
+    ``headings`` name the id, SMILES, InChI and InChIKey columns, in this order,
+    for feeds that spell them differently.
     """
     if lines is None:
         folder = folder or new_work_dir(spark, "feed-lines")
         lines = stage_lines(spark, root, paths, folder)
     files, width = _first_lines(lines, folder and f"{folder}/headers")
-    positions = [F.array_position("header", heading) for heading in REQUIRED_HEADINGS]
+    positions = [F.array_position("header", heading) for heading in headings]
     files = files.select(
         "path", "first_seq", *[F.coalesce(p, F.lit(0)).cast("int").alias(n) for p, n in zip(positions, FIELD_NAMES)]
     )

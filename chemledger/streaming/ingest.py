@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +39,9 @@ from chemledger.plans.feed import Feed
 from chemledger.plans.loads import staged_batch
 from chemledger.sources.catalog import describe_files
 from chemledger.sources.files import qualify_root, relative_path
-from chemledger.sources.store import RegistryStore
+from chemledger.sources.store import RegistryStore, is_missing
 
+LINK_SCHEMA = "feed_date date, cmpd_id string, compound_id int, tier string"
 DAY_REPORT_SCHEMA = (
     "feed_date date, seq int, status string, batch_rows bigint, new_rows bigint, "
     "final_rows bigint, message string"
@@ -86,7 +88,9 @@ class FrontfileIngest:
             return self.spark.read.schema("path string, modified_at timestamp").parquet(
                 f"{self.state_dir}/arrivals"
             )
-        except Exception:
+        except AnalysisException as exc:  # nothing has been written yet
+            if not is_missing(exc):
+                raise
             return self.spark.createDataFrame([], "path string, modified_at timestamp")
 
     def _stream_commits(self) -> list[dict]:
@@ -105,14 +109,14 @@ class FrontfileIngest:
         """Links to the ids each loaded day inserted or replaced, tagged with the day."""
         committed = self.store.version
         try:
-            links = self.spark.read.parquet(f"{self.state_dir}/links")
+            links = self.spark.read.schema(f"{LINK_SCHEMA}, version bigint").parquet(f"{self.state_dir}/links")
             return links.where(F.col("version") <= committed).select(
                 "feed_date", "cmpd_id", "compound_id", "tier"
             )
-        except Exception:
-            return self.spark.createDataFrame(
-                [], "feed_date date, cmpd_id string, compound_id int, tier string"
-            )
+        except AnalysisException as exc:  # nothing has been written yet
+            if not is_missing(exc):
+                raise
+            return self.spark.createDataFrame([], LINK_SCHEMA)
 
     def _done_days(self) -> set:
         done = set()

@@ -9,11 +9,13 @@ restart rewrites the same rows and no file is reported twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.plans import reports
 from chemledger.sources.catalog import describe_files
+from chemledger.sources.store import is_missing
 from chemledger.sources.tsv import read_headers, scan_feed_tsv, stage_lines, type_compound_fields
 
 QUALITY_SCHEMA = (
@@ -51,9 +53,10 @@ class FeedValidation:
 
     def quality(self) -> DataFrame:
         try:
-            rows = self.spark.read.parquet(f"{self.state_dir}/quality")
-            return rows.select(*[c.split()[0] for c in QUALITY_SCHEMA.split(", ")])
-        except Exception:
+            return self.spark.read.schema(QUALITY_SCHEMA).parquet(f"{self.state_dir}/quality").drop("batch_id")
+        except AnalysisException as exc:  # nothing has arrived yet
+            if not is_missing(exc):
+                raise
             return self.spark.createDataFrame([], QUALITY_SCHEMA)
 
     def quarantine(self) -> DataFrame:

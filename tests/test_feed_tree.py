@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from chemledger.plans import loads
+from chemledger.plans import history, loads, reports
 from chemledger.plans.batches import LoadFailure
 from chemledger.plans.feed import Feed
 from chemledger.sources.store import RegistryStore
@@ -269,3 +269,34 @@ def test_headers_of_files(spark, mirror):
     paths = sorted(r.path for r in Feed.listed(spark, mirror).catalog.collect() if r.path.endswith(".tsv.gz"))
     headers = {r.path: r.header for r in Feed.listed(spark, mirror).headers(paths).collect()}
     assert sorted(headers) == paths and all(h == HEADER.split("\t") for h in headers.values())
+
+
+def test_other_headings_load_only_when_named(spark, scratch, tmp_path):
+    root = str(tmp_path)
+    header = "Structure No\tSMILES\tStandard InChi\tStandard InChiKey"
+    _write(root, f"{FRONT}/2019/01/24/x.chemicals.tsv.gz", [header] + _rows("1:a 2:b"))
+    store = RegistryStore.create(spark, scratch)
+    with pytest.raises(LoadFailure, match="missing_column"):
+        loads.load_frontfile_day(Feed.listed(spark, root), store, 24, 1, 2019)
+    named = Feed.listed(spark, root, ("Structure No", "SMILES", "Standard InChi", "Standard InChiKey"))
+    loads.load_frontfile_day(named, store, 24, 1, 2019)
+    assert _reg(store) == ["1:a", "2:b"]
+
+
+def test_month_in_one_batch_differs_from_daily_loads(spark, tmp_path):
+    root = str(tmp_path)
+    _write(root, f"{FRONT}/2019/01/24/x.chemicals.tsv.gz", [HEADER] + _rows("1:a 2:b 3:c 3:z"))
+    _write(root, f"{FRONT}/2019/01/25/x.chemicals.tsv.gz", [HEADER] + _rows("1:a 2:d 4:e"))
+    _write(root, f"{FRONT}/2019/01/26/x.chemicals.tsv.gz", [HEADER] + _rows("2:f 2:g"))
+    rows = history.month_batch_vs_daily(Feed.listed(spark, root), 2019, 1).collect()
+    assert [tuple(r) for r in rows] == [(2, dt.date(2019, 1, 24), dt.date(2019, 1, 26))]
+
+
+def test_revisions_count_distinct_structures(spark):
+    typed = spark.createDataFrame(
+        [(1, "a", "i", None), (1, "b", "j", None), (1, "b", "j", None), (2, "a", "i", None), (2, "b", "i", None),
+         (3, None, "i", None), (3, None, "j", None), (4, "a", "i", None), (4, "b", "j", "long_key")],
+        "compound_id int, smiles string, std_inchi string, problem string",
+    )
+    rows = sorted(tuple(r) for r in reports.structure_revisions(typed).collect())
+    assert rows == [(1, 2, 2, 3), (3, 2, 0, 2)]

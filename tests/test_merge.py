@@ -1,5 +1,6 @@
 """Registry merges against a brute-force model on small generated inputs."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -80,3 +81,37 @@ def test_append_numbers_in_batch_order(spark):
     ).repartition(3)
     rows = sorted((r.row_pos, r.compound_id, r.smiles) for r in append_batch(stored, batch).collect())
     assert rows == [(3, 1, "b"), (7, 1, "a"), (8, 1, "z"), (9, 4, "y"), (10, 5, "x")]
+
+
+@pytest.mark.parametrize("mode, kept", [
+    ("replace", {("a", 1, "new"), ("a", 2, "high"), ("b", 1, "first"), (None, 1, "x"), (None, 1, "y")}),
+    ("keep", {("a", 1, "old"), ("a", 2, "low"), ("b", 1, "first"), (None, 1, "x")}),
+])
+def test_merge_into_a_table_with_two_keys(spark, mode, kept):
+    stored = spark.createDataFrame(
+        [("a", 1, "old", 1), ("a", 2, "low", 2), ("a", 2, "high", 3), (None, 1, "x", 4), (None, 1, "y", 5)],
+        "site string, no int, note string, row_pos bigint",
+    )
+    batch = spark.createDataFrame(
+        [("a", 1, "new", 1, 1, 1, 1), ("b", 1, "first", 1, 1, 1, 2), ("b", 1, "second", 1, 1, 1, 3),
+         (None, 1, "z", 1, 1, 1, 4)],
+        "site string, no int, note string, batch_seq int, part_seq int, file_seq int, line_seq bigint",
+    )
+    merged = merge_batches(stored, batch, mode, keys=("site", "no"), columns=("site", "no", "note"))
+    rows = [tuple(r)[:3] for r in merged.collect()]
+    assert set(rows) == kept and len(rows) == len(kept)
+
+
+def test_small_batch_leaves_stored_text_in_place(spark, scratch):
+    spark.range(1000).selectExpr(
+        "cast(id as int) compound_id", "'s' smiles", "'i' std_inchi", "'k' std_inchikey", "id row_pos"
+    ).write.parquet(f"{scratch}/stored")
+    stored = spark.read.parquet(f"{scratch}/stored")
+    batch = spark.createDataFrame([(5, "new", None, None, 1, 1, 1, 1)], BATCH)
+    batch.write.parquet(f"{scratch}/batch")
+    merged = merge_batches(stored, spark.read.parquet(f"{scratch}/batch"))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan
+    physical = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in physical and "BroadcastHashJoin" in physical
+    assert merged.count() == 1000 and merged.where("smiles = 'new'").count() == 1

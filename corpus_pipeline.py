@@ -22,9 +22,12 @@ from chemledger.llm.staging import small_side, staged
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; those without any letter go.
 
-    A missing ``lang`` is filled with the prediction.
+    A missing ``lang`` is filled with the prediction. Where no document has a
+    ``lang`` to learn from, every text with a letter stays, its ``lang`` null.
     """
     model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", predict_language(model, F.col("text")))
     return found.where(F.col("_found.lang_pred") != UNDETERMINED).withColumn(
         "lang", F.coalesce("lang", "_found.lang_pred")

@@ -6,3 +6,9 @@ def test_pipeline_keeps_columns_and_shards(spark, data_dir):
     found = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert found.columns == [*docs.columns, "shard", "slot"]
     assert found.join(docs, docs.columns, "left_semi").count() == found.count() > 150
+
+
+def test_documents_without_labels_stay(spark, documents):
+    docs = documents([(1, "the cat", None, "a", 7), (2, "été", None, "a", 3), (3, "12 + 3", None, "a", 6), (4, None, None, "a", 0)])
+    found = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in found) == [(1, None), (2, None)]

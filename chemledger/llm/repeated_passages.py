@@ -9,6 +9,10 @@ hash inside it, so equal windows have equal anchors at equal offsets, and about
 one position in forty has to be sorted instead of all. Suffixes whose anchor
 occurs once are done. For the others a second pass compares the windows around
 the anchor through their full depth; the earliest place of each stays.
+
+An anchor that occurs very often, such as part of a line that many documents
+share, would make that pass large for one task. Its windows are dealt out by
+their own hash instead, and the earliest place of each is a minimum.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ from chemledger.llm.staging import small_side, staged
 
 #: Bytes of a window, and of the gram that is its first digit.
 LENGTH, GRAM = 100, 24
+#: Occurrences up to which the windows around an anchor are compared in one task,
+#: which then holds some 100 MB of them at most.
+OFTEN = 50_000
 #: Bytes handled at a time; a bound on memory, not on what is read.
 _PIECE = 1 << 20
 _BYTES = np.random.default_rng(11).integers(0, 2**64, size=256, dtype=np.uint64)
@@ -155,6 +162,49 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_no": doc[head], "begin": start[head], "end": start[tail] + LENGTH})
 
 
+def _frequent_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes and starts of the windows whose smallest gram is one of the given ones."""
+    def windows():
+        for batch in batches:
+            for doc, text, grams in zip(batch["doc_no"], batch["text"], batch["grams"], strict=True):
+                data = _bytes(text)
+                for at in range(0, len(data) - LENGTH + 1, _PIECE):
+                    piece = data[at : at + _PIECE + LENGTH - 1]
+                    lowest = _sliding(np.minimum, rolling_hashes(piece, GRAM), LENGTH - GRAM + 1)
+                    chosen = np.flatnonzero(np.isin(lowest.view(np.int64), grams))
+                    yield rolling_hashes(piece, LENGTH)[chosen].view(np.int64), np.full(len(chosen), doc), chosen + at
+
+    yield from _gathered(["window", "doc_no", "begin"], windows())
+
+
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Join the windows of a document that start one after another."""
+    def runs():
+        for batch in batches:
+            for doc, begins in zip(batch["doc_no"], batch["begins"], strict=True):
+                begins = np.sort(begins)
+                breaks = np.flatnonzero(np.diff(begins) != 1)
+                head, tail = begins[np.append(0, breaks + 1)], begins[np.append(breaks, len(begins) - 1)]
+                yield np.full(len(head), doc), head, tail + LENGTH
+
+    yield from _gathered(["doc_no", "begin", "end"], runs())
+
+
+def _repeats_of_frequent(sources: DataFrame, digits: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Runs of windows that occur earlier, for anchors too frequent for one task."""
+    grams = digits.join(frequent, "gram").groupBy("doc_no").agg(F.collect_set("gram").alias("grams"))
+    windows = staged(
+        sources.join(grams, "doc_no").mapInPandas(_frequent_windows, "window long, doc_no long, begin long"),
+        "frequent-windows",
+    )
+    place = F.struct("doc_no", "begin")
+    earliest = windows.groupBy("window").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    again = windows.join(small_side(staged(earliest.drop("_n"), "earliest-windows")), "window").where(place != F.col("_first"))
+    return again.groupBy("doc_no").agg(F.collect_list("begin").alias("begins")).mapInPandas(
+        _runs, "doc_no long, begin long, end long"
+    )
+
+
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Remove the covered bytes of each text."""
     for batch in batches:
@@ -176,13 +226,14 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, often: int = OFTEN) -> DataFrame:
     """Cut every 100-byte passage that also starts earlier out of the texts.
 
     Earlier means in a document with a smaller ``doc_id`` or further up in the
     same one; documents without an id come last. Returns ``doc_id, n_bytes,
     n_removed, n_spans`` and ``kept``, the remaining bytes, per input row. A null
     text is empty. Rows that repeat both id and text count as one document.
+    ``often`` changes how the work is dealt out, not the result.
     """
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
@@ -200,8 +251,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     placed = texts.join(small_side(numbered), "digest").withColumn("stays", F.col("doc_id").eqNullSafe(F.col("_id")))
     sources = placed.where("stays").select("doc_no", "text")
     digits = staged(sources.mapInPandas(_first_digits, "gram long, doc_no long, place long"), "suffix-digits")
-    shared = digits.groupBy("gram").agg(F.count("*").alias("_n")).where("_n > 1").select("gram")
-    places = digits.join(shared, "gram").groupBy("doc_no").agg(F.collect_list("place").alias("places"))
+    shared = staged(digits.groupBy("gram").agg(F.count("*").alias("_n")).where("_n > 1"), "shared-digits")
+    frequent = shared.where(F.col("_n") > often).select("gram")
+    places = digits.join(shared.where(F.col("_n") <= often).select("gram"), "gram").groupBy("doc_no").agg(F.collect_list("place").alias("places"))
     around = sources.join(places, "doc_no").mapInPandas(
         _surroundings, "gram long, doc_no long, begin long, around binary"
     )
@@ -210,6 +262,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .mapInPandas(_repeated, "doc_no long, begin long, end long"),
         "repeated-windows",
     )
+    if not frequent.isEmpty():
+        runs = runs.unionByName(staged(_repeats_of_frequent(sources, digits, small_side(frequent)), "frequent-runs"))
     covered = runs.groupBy("doc_no").agg(
         F.collect_list(F.struct("begin", "end")).alias("_runs")
     ).select("doc_no", F.col("_runs.begin").alias("begins"), F.col("_runs.end").alias("ends"))

@@ -4,9 +4,10 @@ import random
 from hashlib import sha256
 from itertools import combinations
 
+from chemledger.llm import repeated_passages
 from chemledger.llm.exact_duplicates import find_exact_duplicates
 from chemledger.llm.near_duplicates import find_near_duplicates
-from chemledger.llm.repeated_passages import LENGTH, remove_repeated_passages
+from chemledger.llm.repeated_passages import LENGTH, OFTEN, remove_repeated_passages
 
 
 def copies(seed, groups=6, size=12):
@@ -64,8 +65,26 @@ def test_repeated_passages_equal_brute_force(documents):
             seen.add(window)
         kept = bytes(b for k, b in enumerate(raw) if k not in covered)
         expected[doc] = (len(raw), len(covered), sum(k - 1 not in covered for k in covered), kept)
-    found = remove_repeated_passages(documents(rows)).collect()
-    assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in found} == expected
+    # With anchors of any, of some and of no frequency dealt out by window.
+    for often in (OFTEN, 12, 1):
+        found = remove_repeated_passages(documents(rows), often).collect()
+        assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in found} == expected
+
+
+def test_frequent_line_is_not_compared_in_one_task(documents, monkeypatch):
+    """A line too short for a passage, in other surroundings each time."""
+    draw = random.Random(4)
+    line, *around = ("".join(draw.choices("abcdefgh", k=90)) for _ in range(121))
+    rows = [(k, around[2 * k] + line + around[2 * k + 1], None, None, 1) for k in range(60)]
+    compare = repeated_passages._repeated
+
+    def few_rows_of_a_gram(batches):
+        for batch in batches:
+            assert not len(batch) or batch["gram"].value_counts().max() <= 20
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(repeated_passages, "_repeated", few_rows_of_a_gram)
+    assert {r["n_removed"] for r in remove_repeated_passages(documents(rows), often=20).collect()} == {0}
 
 
 def test_exact_duplicates_keep_one_row_and_remember(spark, documents, scratch):

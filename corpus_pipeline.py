@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.llm.decontamination import find_contamination
-from chemledger.llm.language_id import UNDETERMINED, predict_language, train_language_model
+from chemledger.llm.language_id import UNDETERMINED, tell_language, train_language_model
 from chemledger.llm.mixing import mixed_documents
 from chemledger.llm.near_duplicates import find_near_duplicates
 from chemledger.llm.sharding import shard_rows
@@ -20,18 +20,17 @@ from chemledger.llm.staging import small_side, staged
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go.
+    """Keep documents whose language can be told, and write it to ``lang``.
 
-    A missing ``lang`` is filled with the prediction. Where no document has a
-    ``lang`` to learn from, every text with a letter stays, its ``lang`` null.
+    Those without any letter go, and so do those far from every language that
+    the labelled documents are in. Where no document has a ``lang`` to learn
+    from, every text with a letter stays, its ``lang`` null.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", predict_language(model, F.col("text")))
-    return found.where(F.col("_found.lang_pred") != UNDETERMINED).withColumn(
-        "lang", F.coalesce("lang", "_found.lang_pred")
-    ).select(*docs.columns)
+    found = docs.withColumn("_found", tell_language(model, F.col("text"))).where(F.col("_found") != UNDETERMINED)
+    return found.withColumn("lang", F.col("_found")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

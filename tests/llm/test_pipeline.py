@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 
 
@@ -12,3 +14,16 @@ def test_documents_without_labels_stay(spark, documents):
     docs = documents([(1, "the cat", None, "a", 7), (2, "été", None, "a", 3), (3, "12 + 3", None, "a", 6), (4, None, None, "a", 0)])
     found = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert sorted((r.doc_id, r.lang) for r in found) == [(1, None), (2, None)]
+
+
+def test_language_is_corrected_and_gibberish_goes(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    draw = random.Random(3)
+    # Made up for the test: letters drawn at random, and a wrong label.
+    noise = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=600))
+    german = docs.where("lang = 'de' and n_chars > 500").first()
+    added = [(-1, noise, "en", "s", 600), (-2, german.text, "en", "s", german.n_chars)]
+    found = corpus_pipeline.identify_language(spark, docs.union(spark.createDataFrame(added, docs.schema)), "")
+    langs = {r.doc_id: r.lang for r in found.select("doc_id", "lang").collect()}
+    assert -1 not in langs and langs[-2] == "de"
+    assert len(langs) == docs.count() + 1

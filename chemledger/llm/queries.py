@@ -1,7 +1,7 @@
 """The text operators applied to the tables of a folder: one job per operator.
 
-Every job reads the whole ``documents`` table of ``sf_dir`` and returns a row
-per document. A null text has no words, bytes or spans.
+Every job reads whole tables of ``sf_dir``. Those over ``documents`` return a row
+per document, searches a row per result. A null text has no words, bytes or spans.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from chemledger.llm import personal_data, secret_scan
 from chemledger.llm.decontamination import find_contamination
 from chemledger.llm.exact_duplicates import find_exact_duplicates
 from chemledger.llm.language_id import predict_language, train_language_model
+from chemledger.llm.lexical_search import rank_documents
 from chemledger.llm.mixing import mix_sources, mixing_rows
 from chemledger.llm.near_duplicates import find_near_duplicates
+from chemledger.llm.nearest_neighbours import nearest_neighbours
 from chemledger.llm.repeated_passages import remove_repeated_passages
 from chemledger.llm.sharding import shard_rows
 from chemledger.llm.spans import span_list
@@ -129,3 +131,13 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes of each document in 100-byte passages that start earlier, and what is left."""
     cut = remove_repeated_passages(_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest_neighbours(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match the terms of each benchmark item best."""
+    return rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), k=10)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chemledger.session import new_work_dir
@@ -10,6 +10,8 @@ from chemledger.session import new_work_dir
 #: Rows of a few dozen bytes that may be broadcast: some tens of MB at most.
 BROADCAST_ROWS = 500_000
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 #: Rows that one window partition of :func:`running_total` holds on average.
 ROWS_PER_CELL = 4_000
 
@@ -25,6 +27,15 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def small_text_batches(spark: SparkSession) -> None:
+    """Hand Python workers some 8 MB of text at a time, unless the session has its own limit.
+
+    A batch exists several times over in a worker: as Arrow, as strings, as words.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(8 << 20))
+
+
 def small_side(frame: DataFrame) -> DataFrame:
     """Hint a broadcast of narrow, staged rows if their counted number allows it.
 

@@ -11,7 +11,7 @@ class WordHashes(dict):
     """64-bit hashes of words, the same in every process; forgets when it grows large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 50_000:
             self.clear()
         self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
         return value

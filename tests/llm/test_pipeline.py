@@ -27,3 +27,16 @@ def test_language_is_corrected_and_gibberish_goes(spark, data_dir):
     langs = {r.doc_id: r.lang for r in found.select("doc_id", "lang").collect()}
     assert -1 not in langs and langs[-2] == "de"
     assert len(langs) == docs.count() + 1
+
+
+def test_one_row_of_each_group_stays(spark, documents):
+    words = [f"w{k}" for k in range(100)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "x"]), " ".join(reversed(words))
+    # Repeated rows, rows without an id, and texts without words.
+    rows = [(1, text), (1, text), (None, text), (None, near), (2, other), (None, None), (None, ""), (3, None)]
+    docs = documents([(doc, body, "en", "s", 1) for doc, body in rows])
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    kept = [(r.doc_id, r.text) for r in found.collect()]
+    assert sum(body in (text, near) for _, body in kept) == 1
+    assert {(2, other), (None, None), (None, ""), (3, None)} <= set(kept) and len(kept) == 5

@@ -16,7 +16,7 @@ from chemledger.llm.language_id import UNDETERMINED, tell_language, train_langua
 from chemledger.llm.mixing import mixed_documents
 from chemledger.llm.near_duplicates import find_near_duplicates
 from chemledger.llm.sharding import shard_rows
-from chemledger.llm.staging import small_side, staged
+from chemledger.llm.staging import small_side, small_text_batches, staged
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,6 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     the labelled documents are in. Where no document has a ``lang`` to learn
     from, every text with a letter stays, its ``lang`` null.
     """
+    small_text_batches(spark)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -36,11 +37,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by 80 % of their five-word shingles.
 
-    Documents without an id are kept.
+    Rows are told apart by their number, so of rows that repeat an id, or have
+    none, one stays as well. Documents without words all stay.
     """
-    groups = find_near_duplicates(docs, shingle_words=5)
-    dropped = small_side(staged(groups.where("not kept").select("doc_id").distinct(), "near-duplicates"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    small_text_batches(spark)
+    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = find_near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5)
+    dropped = small_side(staged(groups.where("not kept").select(F.col("doc_id").alias("_row")), "near-duplicates"))
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

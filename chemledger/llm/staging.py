@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,25 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def numbered(frame: DataFrame) -> DataFrame:
+    """Add ``_row``: a number of its own for every row, the same whenever it is read.
+
+    Rows of Parquet files are numbered by file and place, which writes nothing;
+    other tables are staged with their numbers.
+    """
+    try:
+        files = frame.select("_metadata.file_path").distinct().collect()
+    except AnalysisException:
+        return staged(frame.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    names = frame.sparkSession.createDataFrame(
+        [(name, number) for number, (name,) in enumerate(sorted(files))], "_file string, _number long"
+    )
+    placed = frame.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return placed.join(F.broadcast(names), "_file").withColumn(
+        "_row", F.shiftleft("_number", 40) + F.col("_place")
+    ).drop("_file", "_number", "_place")
+
+
 def small_text_batches(spark: SparkSession) -> None:
     """Hand Python workers some 8 MB of text at a time, unless the session has its own limit.
 

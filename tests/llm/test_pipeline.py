@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -29,12 +31,16 @@ def test_language_is_corrected_and_gibberish_goes(spark, data_dir):
     assert len(langs) == docs.count() + 1
 
 
-def test_one_row_of_each_group_stays(spark, documents):
+@pytest.mark.parametrize("from_files", [True, False])
+def test_one_row_of_each_group_stays(spark, documents, scratch, from_files):
     words = [f"w{k}" for k in range(100)]
     text, near, other = " ".join(words), " ".join([*words[:-1], "x"]), " ".join(reversed(words))
     # Repeated rows, rows without an id, and texts without words.
     rows = [(1, text), (1, text), (None, text), (None, near), (2, other), (None, None), (None, ""), (3, None)]
     docs = documents([(doc, body, "en", "s", 1) for doc, body in rows])
+    if from_files:
+        docs.repartition(3).write.parquet(scratch)
+        docs = spark.read.parquet(scratch)
     found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert found.columns == docs.columns
     kept = [(r.doc_id, r.text) for r in found.collect()]

@@ -16,7 +16,7 @@ from chemledger.llm.language_id import UNDETERMINED, tell_language, train_langua
 from chemledger.llm.mixing import mixed_documents
 from chemledger.llm.near_duplicates import find_near_duplicates
 from chemledger.llm.sharding import shard_rows
-from chemledger.llm.staging import small_side, small_text_batches, staged
+from chemledger.llm.staging import numbered, small_side, small_text_batches, staged
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +41,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     none, one stays as well. Documents without words all stay.
     """
     small_text_batches(spark)
-    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = find_near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5)
+    rows = numbered(docs)
+    groups = find_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5)
     dropped = small_side(staged(groups.where("not kept").select(F.col("doc_id").alias("_row")), "near-duplicates"))
-    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,18 +82,37 @@ def max_row_pos(stored: DataFrame) -> int:
     return 0 if value is None else int(value)
 
 
-def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join by key, NULLs being equal; only the keys of ``others`` are read."""
     named = others.select(*[F.col(k).alias(f"_other_{k}") for k in keys])
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys])
     return rows.join(named, same, how)
 
 
+def without_nulls(keys: Sequence[str]) -> Column:
+    """Whether no part of a row's key is NULL."""
+    return reduce(and_, [F.col(key).isNotNull() for key in keys])
+
+
+def taken_rows(
+    batch: DataFrame, on_conflict: str, keys: Sequence[str] = ("compound_id",), known: DataFrame | None = None
+) -> DataFrame:
+    """The rows a merge takes from its batches, one per key.
+
+    ``replace`` takes the latest batch holding a key, NULL keys left out;
+    ``keep`` takes the earliest and leaves out the ``known`` keys.
+    """
+    within = [F.col(c).asc() for c in BATCH_ORDER[1:]]
+    if on_conflict == "replace":
+        return first_per_key(batch.where(without_nulls(keys)), keys, [F.col("batch_seq").desc(), *within])
+    return first_per_key(matching(batch, known, keys, "left_anti"), keys, [F.col("batch_seq").asc(), *within])
+
+
 def _one_per_key(stored: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """Stored rows with one left per key; only rows of repeated keys are shuffled."""
     repeated = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    return _matching(stored, repeated, keys, "left_anti").unionByName(
-        first_per_key(_matching(stored, repeated, keys, "left_semi"), keys, [order])
+    return matching(stored, repeated, keys, "left_anti").unionByName(
+        first_per_key(matching(stored, repeated, keys, "left_semi"), keys, [order])
     )
 
 
@@ -128,18 +147,16 @@ def merge_batches(
         raise ValueError(f"on_conflict must be 'replace' or 'keep', not {on_conflict!r}")
     base = max_row_pos(stored) + 1
     old = stored.select(*columns, "row_pos")
-    within = [F.col(c).asc() for c in BATCH_ORDER[1:]]
+    taken = taken_rows(batch, on_conflict, keys, old)
     if on_conflict == "replace":
-        complete = reduce(and_, [F.col(k).isNotNull() for k in keys])
+        complete = without_nulls(keys)
         batch = batch.where(complete)
-        untouched = _matching(old, batch.select(*keys).distinct(), keys, "left_anti")
+        untouched = matching(old, batch.select(*keys).distinct(), keys, "left_anti")
         kept = _one_per_key(untouched.where(complete), keys, F.col("row_pos").desc()).unionByName(
             untouched.where(~complete)
         )
-        taken = first_per_key(batch, keys, [F.col("batch_seq").desc(), *within])
     else:
         kept = _one_per_key(old, keys, F.col("row_pos").asc())
-        taken = first_per_key(_matching(batch, old, keys, "left_anti"), keys, [F.col("batch_seq").asc(), *within])
     numbered = taken.select(*columns, (F.lit(base) + F.monotonically_increasing_id()).alias("row_pos"))
     return kept.unionByName(numbered)
 

@@ -79,7 +79,7 @@ def front_batch_files(
     catalog = feed.files().select("path", "modified_at", "feed_date", "file_name")
 
     manifest_days = status.where("exists AND has_manifest")
-    kept = keep_manifest_lines(feed.manifest_lines())
+    kept = keep_manifest_lines(feed.manifest_lines(requests.select("feed_date")))
     listed = manifest_days.join(kept, "feed_date")
     if one_per_dir:
         per_dir = listed.groupBy("batch_seq", "part_seq", "feed_date", "as_of", "dir").agg(

@@ -42,8 +42,12 @@ class Feed:
     def files(self) -> DataFrame:
         return describe_files(self.catalog.select("path", "modified_at"))
 
-    def manifest_lines(self) -> DataFrame:
-        return scan_manifests(self.spark, self.root, self.catalog)
+    def manifest_lines(self, days: DataFrame | None = None) -> DataFrame:
+        """Lines of all manifests, or of those of ``days`` (``feed_date``); no other is opened."""
+        catalog = self.catalog
+        if days is not None:
+            catalog = self.files().join(days, "feed_date", "left_semi").select("path", "modified_at")
+        return scan_manifests(self.spark, self.root, catalog)
 
     def resolved(self) -> DataFrame:
         """What each existing frontfile day's load reads, in order."""

@@ -8,9 +8,9 @@ Every load follows the same steps:
    and lets the checks and the merge read only the columns they need);
 3. fail without publishing when a named file is missing or any line has a
    problem;
-4. merge every batch into the stored registry with one shuffle by id;
-5. publish the snapshot through :class:`RegistryStore`, which checks the key
-   and commits atomically, together with the new backlog.
+4. keep one row per id of all batches, with one shuffle by id;
+5. publish these rows through :class:`RegistryStore`, which checks the key and
+   commits them atomically, together with the report and the new backlog.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.operators import feed as feed_ops
-from chemledger.operators.registry import append_batch, first_per_key, merge_batches
+from chemledger.operators.registry import first_per_key, matching, merge_batches, taken_rows
 from chemledger.plans.batches import (
     LoadFailure,
     back_batch_files,
@@ -35,7 +35,7 @@ from chemledger.plans.batches import (
 )
 from chemledger.plans.feed import Feed
 from chemledger.session import new_work_dir
-from chemledger.sources.store import RegistryStore
+from chemledger.sources.store import RegistryStore, Version
 
 
 @dataclass(frozen=True)
@@ -81,10 +81,14 @@ def staged_batch(feed: Feed, file_rows: list[tuple], purpose: str = "batch"):
         _remove_folder(spark, path)
 
 
-def _raise_failures(failures: DataFrame) -> None:
-    bad = failures.orderBy("batch_seq").limit(20).collect()
+def _raise_failures(failures: DataFrame, store: RegistryStore | None = None, label: str = "load") -> None:
+    """Fail if any batch must not be loaded; the store keeps every reason."""
+    bad = failures.orderBy("batch_seq").collect()
     if bad:
-        raise LoadFailure("; ".join(f"batch {r.batch_seq}: {r.reason}" for r in bad))
+        message = "; ".join(f"batch {r.batch_seq}: {r.reason}" for r in bad)
+        if store is not None:
+            store.record_failure(label, message)
+        raise LoadFailure(message)
 
 
 def read_batches(feed: Feed, file_rows: list[tuple], fail: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -108,34 +112,31 @@ def merge_and_publish(
     store: RegistryStore,
     rows: DataFrame,
     on_conflict: str = "replace",
-    backlog: DataFrame | None = None,
+    backlog: list[dt.date] | None = None,
     label: str = "load",
 ) -> LoadReport:
-    """Merge staged batch rows into the store's registry and publish it."""
-    before = store.read()
-    before_rows = before.count()
-    batch_size = _batch_size(rows)
-    if batch_size == 0:
-        if backlog is not None:
-            store.publish(None, backlog, kind=label)
-        report = LoadReport(0, 0, before_rows)
-        store.record(label, "empty", 0, 0, before_rows)
-        return report
-    if on_conflict == "append":
-        first = first_per_key(
-            rows, ["batch_seq", "compound_id"],
-            [F.col("part_seq"), F.col("file_seq"), F.col("line_seq")],
-        )
-        merged = append_batch(before, first)
-        check_key = False
+    """Publish what staged batch rows change in the store's registry.
+
+    Only those rows are written. A registry that still repeats ids is written anew
+    once by ``keep``, as its survivors are not the rows that readers see.
+    """
+    before, batch_size = store.row_count, _batch_size(rows)
+    about = Version(label, "loaded" if batch_size else "empty", batch_size, backlog=backlog)
+    if on_conflict == "keep" and store.has_repeated_keys:
+        store.publish(merge_batches(store.read(), rows, on_conflict), about)
+    elif batch_size == 0:
+        store.publish(None, about, kind="load")
+    elif on_conflict == "append":
+        order = ["batch_seq", "part_seq", "file_seq", "line_seq"]
+        first = first_per_key(rows, ["batch_seq", "compound_id"], [F.col(name) for name in order[1:]])
+        store.publish_changes(first.withColumn("entry", F.lit(0)), [about], append=True, order=order)
     else:
-        merged = merge_batches(before, rows, on_conflict)
-        check_key = True
-    store.publish(merged, backlog, kind=label, check_key=check_key)
-    final_rows = store.read().count()
-    report = LoadReport(batch_size, final_rows - before_rows, final_rows)
-    store.record(label, "loaded", report.batch_rows, report.new_rows, report.final_rows)
-    return report
+        known = None
+        if on_conflict == "keep":
+            known = matching(store.stored_keys(), rows.select("compound_id").distinct(), ["compound_id"], "left_semi").distinct()
+        taken = taken_rows(rows, on_conflict, known=known)
+        store.publish_changes(taken.withColumn("entry", F.lit(0)), [about])
+    return LoadReport(batch_size, store.row_count - before, store.row_count)
 
 
 def load_front_days(
@@ -152,7 +153,7 @@ def load_front_days(
     _, files = front_batch_files(feed, request, one_per_dir)
     file_rows = collect_files(files)
     with staged_batch(feed, file_rows) as rows:
-        _raise_failures(batch_failures(file_rows, rows))
+        _raise_failures(batch_failures(file_rows, rows), store, label)
         return merge_and_publish(store, rows, on_conflict, label=label)
 
 
@@ -163,13 +164,9 @@ def load_frontfile_day(
     first, _, _ = feed_ops.period_bounds(day, month, year)
     chosen = feed_ops.select_frontfile_days(feed.files(), day, month, year).first()
     if not chosen.exists:
-        backlog = store.read_backlog().unionByName(
-            feed.spark.createDataFrame([(first,)], "feed_date date")
-        )
-        store.publish(None, backlog, kind="backlog")
-        before = store.read().count()
-        store.record(f"frontfile {first}", "missing", 0, 0, before)
-        return LoadReport(0, 0, before)
+        backlog = [row.feed_date for row in store.read_backlog().collect()]
+        store.publish(None, Version(f"frontfile {first}", "missing", 0, backlog=[*backlog, first]), kind="load")
+        return LoadReport(0, 0, store.row_count)
     return load_front_days(feed, store, [first], on_conflict, label=f"frontfile {first}")
 
 
@@ -206,10 +203,9 @@ def load_frontfile_today(
     status, files = front_batch_files(feed, request)
     missing = [r.feed_date for r in status.where("NOT exists").select("feed_date").collect()]
     file_rows = collect_files(files)
-    backlog = feed.spark.createDataFrame([(d,) for d in missing], "feed_date date")
     with staged_batch(feed, file_rows) as rows:
-        _raise_failures(batch_failures(file_rows, rows))
-        return merge_and_publish(store, rows, on_conflict, backlog=backlog, label=f"today {today}")
+        _raise_failures(batch_failures(file_rows, rows), store, f"today {today}")
+        return merge_and_publish(store, rows, on_conflict, backlog=missing, label=f"today {today}")
 
 
 def backfile_request(feed: Feed, start_year: int, end_year: int, as_of=None, first_seq: int = 1):
@@ -237,7 +233,7 @@ def load_backfile_years(
     request = backfile_request(feed, start_year, end_year, _as_timestamp(as_of))
     file_rows = collect_files(back_batch_files(feed, request))
     with staged_batch(feed, file_rows) as rows:
-        _raise_failures(batch_failures(file_rows, rows))
+        _raise_failures(batch_failures(file_rows, rows), store, f"backfile {start_year}-{end_year}")
         return merge_and_publish(store, rows, on_conflict, label=f"backfile {start_year}-{end_year}")
 
 

@@ -1,67 +1,49 @@
-"""Versioned registry snapshots with an atomic commit step.
+"""Keyed tables as a base snapshot plus change sets, with an atomic commit step.
 
-Parquet tables can neither be updated in place nor overwritten while they
-are read, so every load writes a *new* snapshot folder, checks it, and only
-then appends one row to the commit log. Readers take the highest committed
-version, so a failed or half-written load is never seen. The backlog of
-missing feed days is versioned with the registry and committed in the same
-log row, so the two always move together. One writer at a time is assumed.
+Parquet tables can neither be updated in place nor overwritten while they are
+read. A load therefore writes only the rows it adds or replaces, as a change set
+in a folder of its own, and then appends one row to the commit log for every
+version it makes. A version is a base snapshot with all change sets up to it, so
+any version can be read, and a load's cost follows its own size. Readers take the
+highest committed version, so a failed or half-written load is never seen. One
+writer at a time is assumed.
 
-Layout under the store location::
+The commit row also holds what moves together with the data: the load report and
+the backlog of missing feed days. Layout under the store location::
 
-    snapshots/v=<id>/    registry rows (compound columns and row_pos)
-    backlog/v=<id>/      backlog days (feed_date)
-    commits/version=<n>/ one row: version, the folders it points at, kind, detail, time
-    reports/             one row per load report or failure record
+    snapshots/v=<id>/   whole tables; ``latest`` marks the row of each key that readers see
+    changes/v=<id>/     change sets; ``version`` says to which version a row belongs
+    commits/            one row per version
+    failures/           one row per load that failed and changed nothing
 
-Every attempt to publish writes to folders of its own, so what a failed one
-left behind never stands in the way of the next.
+:meth:`TableStore.compact` writes a new base. It is never done by a load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chemledger.operators.registry import STORED_COLUMNS, key_violations
+from chemledger.operators.registry import first_per_key, matching, without_nulls
 
-REGISTRY_SCHEMA = T.StructType(
-    [
-        T.StructField("compound_id", T.IntegerType()),
-        T.StructField("smiles", T.StringType()),
-        T.StructField("std_inchi", T.StringType()),
-        T.StructField("std_inchikey", T.StringType()),
-        T.StructField("row_pos", T.LongType()),
-    ]
+REGISTRY_SCHEMA = (
+    T.StructType().add("compound_id", T.IntegerType())
+    .add("smiles", T.StringType()).add("std_inchi", T.StringType()).add("std_inchikey", T.StringType())
+    .add("row_pos", T.LongType())
 )
-BACKLOG_SCHEMA = T.StructType([T.StructField("feed_date", T.DateType())])
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("snapshot", T.LongType()),
-        T.StructField("backlog", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("detail", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("batch_rows", T.LongType()),
-        T.StructField("new_rows", T.LongType()),
-        T.StructField("final_rows", T.LongType()),
-        T.StructField("message", T.StringType()),
-        T.StructField("recorded_at", T.TimestampType()),
-    ]
+COMMIT_SCHEMA = (
+    "version bigint, snapshot bigint, changes bigint, appended boolean, row_count bigint, key_count bigint, "
+    "last_pos bigint, backlog array<date>, kind string, label string, status string, batch_rows bigint, "
+    "new_rows bigint, message string, committed_at timestamp"
 )
+FAILURE_SCHEMA = "version bigint, label string, message string, recorded_at timestamp"
 
 
 def is_missing(error: Exception) -> bool:
@@ -70,143 +52,285 @@ def is_missing(error: Exception) -> bool:
 
 
 class KeyViolation(RuntimeError):
-    """A snapshot would break the registry's primary key."""
+    """A version would break the table's primary key."""
 
 
-class RegistryStore:
-    """A registry and its backlog as committed snapshots in one folder."""
+@dataclass
+class Version:
+    """What the commit log says about a version besides its data.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``batch_rows`` defaults to the number of rows changed; ``backlog`` to that of
+    the version before.
+    """
+
+    label: str | None = None
+    status: str = "loaded"
+    batch_rows: int | None = None
+    message: str | None = None
+    backlog: Sequence[dt.date] | None = None
+
+
+@dataclass(frozen=True)
+class _State:
+    """The log's last row, or what an empty store counts as."""
+
+    version: int = 0
+    snapshot: int = 0
+    row_count: int = 0
+    key_count: int = 0
+    last_pos: int = 0
+    backlog: list = field(default_factory=list)
+
+
+def _new_id() -> int:
+    return uuid.uuid4().int >> 65
+
+
+class TableStore:
+    """A table with a primary key, kept as committed versions in one folder.
+
+    ``schema`` holds the table's columns and ``row_pos``, the storage order: a
+    later write has a higher value.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: T.StructType, keys: Sequence[str]):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._version, self._snapshot = self._read_version()
+        self.schema = schema
+        self.keys = tuple(keys)
+        self.columns = tuple(name for name in schema.names if name != "row_pos")
+        last = self.commits().orderBy(F.desc("version")).select(*_State.__dataclass_fields__).first()
+        self._state = _State(*last) if last else _State()
 
     # reading -----------------------------------------------------------------
-    def _read_version(self) -> tuple[int, int]:
+    def _read_or_empty(self, folder: str, schema: str) -> DataFrame:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.location}/commits")
-            last = log.orderBy(F.col("version").desc()).select("version", "snapshot").first()
-        except Exception as exc:  # a store without any commit yet
-            if is_missing(exc):
-                return 0, 0
-            raise
-        if last is None:
-            return 0, 0
-        return int(last.version), int(last.snapshot)
+            return self.spark.read.schema(schema).parquet(f"{self.location}/{folder}")
+        except AnalysisException as exc:  # nothing has been written yet
+            if not is_missing(exc):
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def commits(self) -> DataFrame:
+        """The commit log: one row per version with its load report and backlog."""
+        return self._read_or_empty("commits", COMMIT_SCHEMA)
+
+    def failures(self) -> DataFrame:
+        """Loads that failed, with the version they left as it was."""
+        return self._read_or_empty("failures", FAILURE_SCHEMA)
 
     @property
     def version(self) -> int:
-        return self._version
+        return self._state.version
+
+    @property
+    def row_count(self) -> int:
+        """Rows of the latest version, as counted when it was written."""
+        return self._state.row_count
+
+    @property
+    def has_repeated_keys(self) -> bool:
+        return self._state.row_count > self._state.key_count
+
+    def _snapshot_rows(self, snapshot: int) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("latest", T.BooleanType())])
+        if snapshot == 0:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.location}/snapshots/v={snapshot}")
+
+    def _changed_rows(self, folders: Sequence[int]) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("version", T.LongType())])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.location}/changes/v={folder}" for folder in sorted(set(folders))]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The stored registry rows of a committed version (default: latest)."""
-        v = self._snapshot if version is None else self._snapshot_of(version)
-        if v == 0:
-            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
-        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(f"{self.location}/snapshots/v={v}")
-
-    def _snapshot_of(self, version: int) -> int:
-        row = self.commits().where(F.col("version") == version).select("snapshot").first()
-        if row is None:
+        """The rows of a committed version (default: the latest).
+
+        From the first merge on, each key has one row. Rows appended since the
+        last merge, and those a new store began with, are returned as they are.
+        """
+        version = self.version if version is None else version
+        if version == 0:
+            return self.spark.createDataFrame([], self.schema)
+        log = self.commits().where(F.col("version") <= version).select("version", "snapshot", "changes", "appended")
+        log = sorted(log.collect())
+        if not log or log[-1].version != version:
             raise ValueError(f"version {version} was never committed")
-        return int(row.snapshot)
+        base = self._snapshot_rows(log[-1].snapshot)
+        sets = [row for row in log if row.snapshot == log[-1].snapshot and row.changes is not None]
+        merged = max((row.version for row in sets if not row.appended), default=0)
+        changed = self._changed_rows([row.changes for row in sets]).where(F.col("version") <= version)
+        added = changed.where(F.col("version") > merged).select(*self.schema.names)
+        if not merged:
+            return base.select(*self.schema.names).unionByName(added)
+        changed = changed.where(F.col("version") <= merged)
+        complete = without_nulls(self.keys)
+        latest = first_per_key(changed.where(complete), self.keys, [F.desc("row_pos")]).unionByName(changed.where(~complete))
+        kept = matching(base.where("latest"), latest.where(complete), self.keys, "left_anti")
+        return kept.select(*self.schema.names).unionByName(latest.select(*self.schema.names)).unionByName(added)
 
     def read_backlog(self, version: int | None = None) -> DataFrame:
-        v = self._version if version is None else version
-        if v == 0:
-            return self.spark.createDataFrame([], BACKLOG_SCHEMA)
-        row = self.commits().where(F.col("version") == v).select("backlog").first()
-        if row is None:
-            raise ValueError(f"version {v} was never committed")
-        # Commits without the column name the folder by their version.
-        folder = v if row.backlog is None else row.backlog
-        return self.spark.read.schema(BACKLOG_SCHEMA).parquet(f"{self.location}/backlog/v={folder}")
+        """``feed_date`` of the days a version still waits for."""
+        days = self._state.backlog
+        if version is not None:
+            row = self.commits().where(F.col("version") == version).select("backlog").first()
+            if row is None:
+                raise ValueError(f"version {version} was never committed")
+            days = row.backlog
+        return self.spark.createDataFrame([(day,) for day in days], "feed_date date")
 
-    def commits(self) -> DataFrame:
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.location}/commits")
+    def change_feed(self, after: int = 0) -> DataFrame:
+        """What each version after ``after`` did to the table, for copies that follow it.
 
-    def reports(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(REPORT_SCHEMA).parquet(f"{self.location}/reports")
-        except Exception as exc:  # a store without any report yet
-            if not is_missing(exc):
-                raise
-            return self.spark.createDataFrame([], REPORT_SCHEMA)
+        One row per version and key that the version ``inserted`` or ``replaced``
+        with other values: ``version, change`` and the table's columns as they are
+        from then on. Applied in order to version ``after``, they give the latest.
+        """
+        log = self.commits().where((F.col("version") > after) & F.col("changes").isNotNull())
+        changed = self._changed_rows([row.changes for row in log.select("changes").distinct().collect()])
+        changed = changed.where((F.col("version") > after) & without_nulls(self.keys))
+        before = matching(self.read(after), changed.select(*self.keys).distinct(), self.keys, "left_semi")
+        before = first_per_key(before, self.keys, [F.desc("row_pos")]).withColumn("version", F.lit(after).cast("long"))
+        earlier = Window.partitionBy(*self.keys).orderBy("version", "row_pos")
+        value = F.struct(*self.columns)
+        steps = before.unionByName(changed).withColumn("_before", F.lag(value).over(earlier))
+        change = F.when(F.col("_before").isNull(), "inserted").when(~F.col("_before").eqNullSafe(value), "replaced")
+        return steps.where(F.col("version") > after).select("version", change.alias("change"), *self.columns).where(
+            "change is not null"
+        )
 
     # writing -----------------------------------------------------------------
-    def publish(
-        self,
-        registry: DataFrame | None,
-        backlog: DataFrame | None = None,
-        kind: str = "load",
-        detail: dict | None = None,
-        check_key: bool = True,
-    ) -> int:
-        """Write, check and commit a new version; return its number.
-
-        The snapshot is written to a folder no reader uses, the key is checked
-        on what was written, and only then is the commit row appended. On any
-        failure the previous version stays the current one. ``registry=None``
-        keeps the current snapshot (a backlog-only change) and
-        ``backlog=None`` carries the current backlog over.
+    def _commit(self, rows: list[dict]) -> None:
+        """Append the log rows of one or more versions in a single file."""
+        now = dt.datetime.now(dt.timezone.utc)
+        names = [field.split()[0] for field in COMMIT_SCHEMA.split(", ")]
+        log = [tuple((row | {"committed_at": now}).get(name) for name in names) for row in rows]
+        self.spark.createDataFrame(log, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.location}/commits")
+        self._state = _State(**{name: rows[-1][name] for name in _State.__dataclass_fields__})
+
+    def _entry(self, kind: str, about: Version, before: dict, **values) -> dict:
+        entry = before | {"changes": None, "appended": None, "kind": kind} | values
+        entry["version"] = before["version"] + 1
+        if about.backlog is not None:
+            entry["backlog"] = sorted(set(about.backlog))
+        new_rows = None if about.status == "failed" else entry["row_count"] - before["row_count"]
+        return entry | {"label": about.label, "status": about.status, "message": about.message,
+                        "batch_rows": about.batch_rows, "new_rows": new_rows}
+
+    def _before(self) -> dict:
+        return {name: getattr(self._state, name) for name in _State.__dataclass_fields__}
+
+    def publish(self, table: DataFrame | None, about: Version | None = None, kind: str = "snapshot",
+                check_key: bool = True) -> int:
+        """Commit a whole table as a new base, or only a note if it is None; return the version.
+
+        The key is checked on what was written. On any failure the previous
+        version stays the current one.
         """
-        v = self._version + 1
-        attempt = uuid.uuid4().int >> 65
-        snapshot = self._snapshot
-        if registry is not None:
-            snap = f"{self.location}/snapshots/v={attempt}"
-            registry.select(*STORED_COLUMNS).write.mode("errorifexists").parquet(snap)
-            written = self.spark.read.schema(REGISTRY_SCHEMA).parquet(snap)
-            if check_key:
-                bad = key_violations(written.select("compound_id")).limit(5).collect()
-                if bad:
-                    raise KeyViolation(f"version {v} breaks the key: {[tuple(r) for r in bad]}")
-            snapshot = attempt
-        if backlog is None:
-            backlog = self.read_backlog()
-        backlog.select("feed_date").distinct().write.mode("errorifexists").parquet(
-            f"{self.location}/backlog/v={attempt}"
-        )
-        row = (v, snapshot, attempt, kind, json.dumps(detail or {}, default=str),
-               dt.datetime.now(dt.timezone.utc))
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).drop("version").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.location}/commits/version={v}")
-        self._version, self._snapshot = v, snapshot
-        return v
-
-    def record(self, label: str, status: str, batch_rows=None, new_rows=None,
-               final_rows=None, message: str | None = None, version: int | None = None) -> None:
-        """Append one load report or failure record."""
-        row = (
-            self._version if version is None else version,
-            label,
-            status,
-            batch_rows,
-            new_rows,
-            final_rows,
-            message,
-            dt.datetime.now(dt.timezone.utc),
-        )
-        self.spark.createDataFrame([row], REPORT_SCHEMA).write.mode("append").parquet(
-            f"{self.location}/reports"
+        values = {}
+        if table is not None:
+            snapshot = _new_id()
+            path = f"{self.location}/snapshots/v={snapshot}"
+            self._with_latest(table.select(*self.schema.names)).write.parquet(path)
+            written = self._snapshot_rows(snapshot)
+            sizes = written.agg(F.count("*"), F.count_if("latest"), F.coalesce(F.max("row_pos"), F.lit(0))).first()
+            nulls = written.where(~without_nulls(self.keys)).limit(1).count() if check_key else 0
+            if check_key and (nulls or sizes[0] > sizes[1]):
+                raise KeyViolation(f"a new base would repeat {sizes[0] - sizes[1]} keys or hold null ones")
+            values = dict(zip(("row_count", "key_count", "last_pos"), sizes, strict=True), snapshot=snapshot)
+        self._commit([self._entry(kind, about or Version(), self._before(), **values)])
+        return self.version
+
+    def _with_latest(self, table: DataFrame) -> DataFrame:
+        """Mark the row of each key that was stored last; only repeated keys are shuffled whole."""
+        repeated = table.where(without_nulls(self.keys)).groupBy(*self.keys).count().where("count > 1")
+        order = Window.partitionBy(*self.keys).orderBy(F.desc("row_pos"))
+        again = matching(table, repeated, self.keys, "left_semi").withColumn("latest", F.row_number().over(order) == 1)
+        return matching(table, repeated, self.keys, "left_anti").withColumn("latest", F.lit(True)).unionByName(again)
+
+    def publish_changes(self, changes: DataFrame, versions: Sequence[Version], kind: str = "load",
+                        append: bool = False, order: Sequence[str] = ()) -> list[dict]:
+        """Write rows that join or replace those of their keys, and commit their versions at once.
+
+        ``changes`` holds the table's columns and ``entry``, the place in
+        ``versions`` (from 0) of the version a row belongs to; versions without
+        rows leave the table as it is. With ``append`` no row is replaced.
+        Returns the new rows of the commit log.
+        """
+        first, folder = self.version + 1, _new_id()
+        order = ["version", *(order or self.keys)]
+        extra = [name for name in order[1:] if name not in self.columns]
+        placed = (
+            changes.select(*self.columns, *extra, (F.col("entry") + first).cast("long").alias("version"))
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn("row_pos", F.lit(self._state.last_pos + 1) + F.monotonically_increasing_id())
         )
+        placed.select(*self.schema.names, "version").write.parquet(f"{self.location}/changes/v={folder}")
+        written = self._changed_rows([folder])
+        if not append:
+            keyed = written.groupBy("version", *self.keys).count()
+            bad = keyed.where((F.col("count") > 1) | ~without_nulls(self.keys)).limit(5).collect()
+            if bad:
+                raise KeyViolation(f"changes break the key: {[tuple(row) for row in bad]}")
+        sizes = {r.version: r for r in written.groupBy("version").agg(F.count("*").alias("n"), F.max("row_pos").alias("top")).collect()}
+        new_keys = dict(self._new_keys(written).collect()) if sizes else {}
+        log, state = [], self._before()
+        for number, about in enumerate(versions, first):
+            values = {}
+            if number in sizes:
+                keys = state["key_count"] + new_keys.get(number, 0)
+                rows = state["row_count"] + sizes[number].n if append else keys
+                values = {"changes": folder, "appended": append, "row_count": rows, "key_count": keys, "last_pos": sizes[number].top}
+            entry = self._entry(kind, about, state, **values)
+            if about.batch_rows is None and about.status == "loaded":
+                entry["batch_rows"] = sizes[number].n if number in sizes else 0
+            log.append(entry)
+            state = {name: entry[name] for name in state}
+        self._commit(log)
+        return log
+
+    def stored_keys(self) -> DataFrame:
+        """Every key stored so far, some of them more than once; reads no other column."""
+        log = self.commits().where((F.col("snapshot") == self._state.snapshot) & F.col("changes").isNotNull())
+        changed = self._changed_rows([row.changes for row in log.select("changes").distinct().collect()])
+        changed = changed.where(F.col("version") <= self.version)
+        return self._snapshot_rows(self._state.snapshot).select(*self.keys).unionByName(changed.select(*self.keys))
+
+    def _new_keys(self, written: DataFrame) -> DataFrame:
+        """How many keys each version is the first to hold. Stored keys stay where they are."""
+        firsts = written.groupBy(*self.keys).agg(F.min("version").alias("version"))
+        known = matching(self.stored_keys(), firsts, self.keys, "left_semi").distinct()
+        return matching(firsts, known, self.keys, "left_anti").groupBy("version").count()
+
+    def compact(self) -> int:
+        """Write the latest version as a new base, so that reads need no change sets."""
+        return self.publish(self.read(), kind="compact", check_key=False)
+
+    def record_failure(self, label: str, message: str) -> None:
+        """Note why a load failed; the table stays as it is."""
+        row = (self.version, label, message, dt.datetime.now(dt.timezone.utc))
+        self.spark.createDataFrame([row], FAILURE_SCHEMA).write.mode("append").parquet(f"{self.location}/failures")
+
+
+class RegistryStore(TableStore):
+    """The compound registry and its backlog."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location, REGISTRY_SCHEMA, ["compound_id"])
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, registry: DataFrame | None = None,
-               backlog: DataFrame | None = None) -> "RegistryStore":
+               backlog: DataFrame | None = None) -> RegistryStore:
         """A store whose first version holds ``registry`` (empty if None) as stored.
 
-        The initial rows are kept as they are, duplicates of an id included;
-        the key is enforced from the first load on.
+        The initial rows are kept as they are, repeated ids included; the key is
+        enforced from the first load on.
         """
         store = cls(spark, location)
         if store.version == 0:
-            reg = registry if registry is not None else spark.createDataFrame([], REGISTRY_SCHEMA)
-            bl = backlog if backlog is not None else spark.createDataFrame([], BACKLOG_SCHEMA)
-            store.publish(reg, bl, kind="create", check_key=False)
+            rows = registry if registry is not None else spark.createDataFrame([], REGISTRY_SCHEMA)
+            days = [row.feed_date for row in backlog.select("feed_date").distinct().collect()] if backlog is not None else []
+            store.publish(rows, Version(backlog=days), kind="create", check_key=False)
         return store
-
-
-def new_store_location(base: str) -> str:
-    return f"{base.rstrip('/')}/registry-{uuid.uuid4().hex[:12]}"

@@ -13,9 +13,9 @@ and hands each micro-batch to :class:`FrontfileIngest` through
    between micro-batches;
 3. resolves each such day as of its own availability moment, in
    (availability, date) order, each day its own batch;
-4. skips (and records) days that fail, merges the others into the registry
-   in one pass and publishes the snapshot with the days it holds in the
-   commit record, together with one load report per day.
+4. writes the rows of all days as one change set and commits a version per day,
+   each with its load report, at once. A day that fails gets a version that
+   changes nothing and says why.
 
 The streaming checkpoint plus the commit log make a restart resume where it
 stopped: a day whose commit row exists is never loaded again, and a day
@@ -25,7 +25,6 @@ whose commit row is missing is loaded in full.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,13 +32,13 @@ from pyspark.sql import functions as F
 
 from chemledger.functions import strip_stereo
 from chemledger.operators import linking
-from chemledger.operators.registry import current_registry, first_per_key, merge_batches
+from chemledger.operators.registry import current_registry, first_per_key
 from chemledger.plans.batches import batch_failures, collect_files, front_batch_files
 from chemledger.plans.feed import Feed
 from chemledger.plans.loads import staged_batch
 from chemledger.sources.catalog import describe_files
 from chemledger.sources.files import qualify_root, relative_path
-from chemledger.sources.store import RegistryStore, is_missing
+from chemledger.sources.store import RegistryStore, Version, is_missing
 
 LINK_SCHEMA = "feed_date date, cmpd_id string, compound_id int, tier string"
 DAY_REPORT_SCHEMA = (
@@ -66,10 +65,6 @@ def arrivals_from_tree(spark: SparkSession, root: str, max_files_per_trigger: in
     )
 
 
-class IngestStopped(RuntimeError):
-    """Raised inside a micro-batch to stop the stream, as a crash would."""
-
-
 class FrontfileIngest:
     """The ``foreachBatch`` handler of the frontfile stream."""
 
@@ -80,7 +75,6 @@ class FrontfileIngest:
         self.store = store
         self.state_dir = state_dir.rstrip("/")
         self.inhouse = inhouse
-        self.stop_after_days: int | None = None
 
     # state -------------------------------------------------------------------
     def arrivals(self) -> DataFrame:
@@ -93,18 +87,31 @@ class FrontfileIngest:
                 raise
             return self.spark.createDataFrame([], "path string, modified_at timestamp")
 
-    def _stream_commits(self) -> list[dict]:
-        rows = self.store.commits().where(F.col("kind") == "stream").select("version", "detail")
-        return [dict(json.loads(r.detail), version=r.version) for r in rows.orderBy("version").collect()]
+    def _days(self) -> list:
+        """The log rows of the days loaded or skipped so far, in load order."""
+        return self.store.commits().where("kind = 'stream'").orderBy("version").collect()
 
     def day_reports(self) -> DataFrame:
         """One report per day the stream loaded or skipped, in load order."""
-        rows = []
-        for commit in self._stream_commits():
-            for rep in commit.get("reports", []):
-                rows.append((dt.date.fromisoformat(rep[0]), *rep[1:]))
+        rows = [
+            (dt.date.fromisoformat(day.label), seq, day.status, day.batch_rows, day.new_rows,
+             day.row_count if day.status == "loaded" else None, day.message)
+            for seq, day in enumerate(self._days(), 1)
+        ]
         return self.spark.createDataFrame(rows, DAY_REPORT_SCHEMA)
 
+    def changes(self) -> DataFrame:
+        """What each day did to the registry: ``feed_date, seq, change`` and the values since.
+
+        Days come from the commit log, so neither the size of the micro-batches nor
+        restarts have a bearing on the rows.
+        """
+        days = self._days()
+        names = [(day.version, dt.date.fromisoformat(day.label), seq) for seq, day in enumerate(days, 1)]
+        named = self.spark.createDataFrame(names, "version bigint, feed_date date, seq int")
+        first = days[0].version if days else self.store.version + 1
+        return self.store.change_feed(first - 1).join(F.broadcast(named), "version").drop("version")
+
     def new_links(self) -> DataFrame:
         """Links to the ids each loaded day inserted or replaced, tagged with the day."""
         committed = self.store.version
@@ -118,49 +125,38 @@ class FrontfileIngest:
                 raise
             return self.spark.createDataFrame([], LINK_SCHEMA)
 
-    def _done_days(self) -> set:
-        done = set()
-        for commit in self._stream_commits():
-            done.update(commit.get("days", []))
-            done.update(commit.get("failed", []))
-        return done
-
     # the handler -------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.select("path", "modified_at").write.mode("overwrite").parquet(
             f"{self.state_dir}/arrivals/batch_id={batch_id}"
         )
-        self.catch_up(batch_id)
+        self.catch_up()
+
+    def catch_up(self, final: bool = False) -> None:
+        """Load every available day not loaded yet."""
+        if pending := self.pending_days(final):
+            self._load(pending)
 
-    def catch_up(self, batch_id, final: bool = False) -> None:
-        """Load every available day not loaded yet.
+    def pending_days(self, final: bool = False) -> list:
+        """``feed_date, available_at`` of the days to load next, in order.
 
         Files published at the same instant may reach the stream in different
         micro-batches, so a moment counts as complete only once a later file
         has arrived; days of the newest moment wait, unless ``final`` says
         the stream has delivered everything it will.
         """
-        catalog = self.arrivals().select("path", "modified_at")
-        feed = Feed(self.spark, self.root, catalog)
+        catalog = self.arrivals()
         files = describe_files(catalog).where(F.col("feed_date").isNotNull())
         available = files.groupBy("feed_date").agg(F.min("modified_at").alias("available_at"))
-        done = self._done_days()
+        done = {day.label for day in self._days()}
         latest = catalog.agg(F.max("modified_at")).first()[0]
-        pending = [
+        return [
             r for r in available.orderBy("available_at", "feed_date").collect()
             if str(r.feed_date) not in done and (final or r.available_at < latest)
         ]
-        stop = False
-        if self.stop_after_days is not None:
-            room = max(0, self.stop_after_days - len(done))
-            stop = room <= len(pending)
-            pending = pending[:room]
-        if pending:
-            self._load(feed, pending, batch_id)
-        if stop:
-            raise IngestStopped(f"stopped on request after {self.stop_after_days} days")
 
-    def _load(self, feed: Feed, pending: list, batch_id) -> None:
+    def _load(self, pending: list) -> None:
+        feed = Feed(self.spark, self.root, self.arrivals().select("path", "modified_at"))
         request = self.spark.createDataFrame(
             [(i + 1, 1, r.feed_date, r.available_at) for i, r in enumerate(pending)],
             "batch_seq int, part_seq int, feed_date date, as_of timestamp",
@@ -168,57 +164,17 @@ class FrontfileIngest:
         _, chosen = front_batch_files(feed, request)
         file_rows = collect_files(chosen)
         with staged_batch(feed, file_rows, "stream-batch") as rows:
-            self._load_rows(feed, pending, batch_id, file_rows, rows)
-
-    def _load_rows(self, feed: Feed, pending: list, batch_id, file_rows, rows) -> None:
-        failed = {r.batch_seq: r.reason for r in batch_failures(file_rows, rows).collect()}
-        good = rows.where(~F.col("batch_seq").isin(list(failed) or [-1]))
-        before = self.store.read()
-        before_rows = before.count()
-        seq0 = sum(len(c.get("reports", [])) for c in self._stream_commits())
-        reports = self._day_reports(pending, failed, good, before, before_rows, seq0)
-        loaded = [str(r.feed_date) for i, r in enumerate(pending) if i + 1 not in failed]
-        skipped = [str(r.feed_date) for i, r in enumerate(pending) if i + 1 in failed]
-        merged = merge_batches(before, good, "replace") if loaded else None
-        version = self.store.version + 1
-        if loaded and self.inhouse is not None:
-            self._write_links(before, good, version)
-        # The reports ride in the commit row, so they are published exactly
-        # when the snapshot is, and a replayed micro-batch finds them done.
-        self.store.publish(merged, kind="stream", detail={
-            "days": loaded, "failed": skipped, "batch_id": str(batch_id),
-            "reports": [[str(r[0]), *r[1:]] for r in reports],
-        })
-
-    def _day_reports(self, pending, failed, good, before, before_rows, seq0) -> list[tuple]:
-        """One report per pending day: counts for loaded days, NULLs for failed ones."""
-        per_day = first_per_key(good, ["compound_id", "batch_seq"], [F.col("file_seq"), F.col("line_seq")])
-        base_ids = current_registry(before).select("compound_id").distinct().withColumn("_known", F.lit(True))
-        w = Window.partitionBy("compound_id").orderBy("batch_seq")
-        firsts = (
-            per_day.select("compound_id", "batch_seq", F.row_number().over(w).alias("_k"))
-            .join(base_ids, "compound_id", "left")
-        )
-        counts = {
-            r.batch_seq: (r.batch_rows, r.new_ids)
-            for r in firsts.groupBy("batch_seq").agg(
-                F.count(F.lit(1)).alias("batch_rows"),
-                F.count(F.when((F.col("_k") == 1) & F.col("_known").isNull(), 1)).alias("new_ids"),
-            ).collect()
-        }
-        base_distinct = base_ids.count()
-        out = []
-        final_prev, ids = before_rows, base_distinct
-        for i, r in enumerate(pending):
-            seq = seq0 + i + 1
-            if i + 1 in failed:
-                out.append((r.feed_date, seq, "failed", None, None, None, failed[i + 1]))
-                continue
-            batch_n, new_ids = counts.get(i + 1, (0, 0))
-            ids += new_ids
-            out.append((r.feed_date, seq, "loaded", batch_n, ids - final_prev, ids, None))
-            final_prev = ids
-        return out
+            failed = {r.batch_seq: r.reason for r in batch_failures(file_rows, rows).collect()}
+            good = first_per_key(
+                rows.where(~F.col("batch_seq").isin(list(failed))), ["compound_id", "batch_seq"], [F.col("file_seq"), F.col("line_seq")]
+            )
+            if self.inhouse is not None:
+                self._write_links(self.store.read(), good, self.store.version + 1)
+            days = [
+                Version(str(r.feed_date), "failed" if seq in failed else "loaded", message=failed.get(seq))
+                for seq, r in enumerate(pending, 1)
+            ]
+            self.store.publish_changes(good.withColumn("entry", F.col("batch_seq") - 1), days, kind="stream")
 
     def _write_links(self, before: DataFrame, good: DataFrame, version: int) -> None:
         """Per loaded day: links on the registry after that day to the ids it loaded.
@@ -229,12 +185,10 @@ class FrontfileIngest:
         links of day d are the in-house rows equal to those rows, and the
         stereo tier excludes in-house ids with any exact link valid on day d.
         One plan of joins, whatever the number of days. Written under the
-        version about to be committed; readers ignore versions never
+        first version about to be committed; readers ignore versions never
         committed, and a retry overwrites them.
         """
-        day_rows = first_per_key(
-            good, ["compound_id", "batch_seq"], [F.col("file_seq"), F.col("line_seq")]
-        ).select("compound_id", F.col("batch_seq").alias("from_seq"), "std_inchi", "feed_date")
+        day_rows = good.select("compound_id", F.col("batch_seq").alias("from_seq"), "std_inchi", "feed_date")
         stored = current_registry(before).select(
             "compound_id", F.lit(0).alias("from_seq"), "std_inchi", F.lit(None).cast("date").alias("feed_date")
         )
@@ -281,5 +235,5 @@ class FrontfileIngest:
             .start()
         )
         query.awaitTermination()
-        self.catch_up("final", final=True)
+        self.catch_up(final=True)
         return query

@@ -192,18 +192,30 @@ def test_stream_restart_equals_uninterrupted_run(spark, mirror, scratch):
     full = FrontfileIngest(spark, mirror, RegistryStore.create(spark, scratch + "-a"), scratch + "-sa")
     full.run(_stream(spark, folder), scratch + "-ca")
 
-    cut = FrontfileIngest(spark, mirror, RegistryStore.create(spark, scratch + "-b"), scratch + "-sb")
-    cut.stop_after_days = 1
-    with pytest.raises(Exception):
-        cut.run(_stream(spark, folder), scratch + "-cb")
-    assert cut.store.version == 2
-    cut.stop_after_days = None
+    class OneDay(FrontfileIngest):
+        def pending_days(self, final=False):
+            return super().pending_days(final)[:1]
+
+        def catch_up(self, final=False):
+            super().catch_up(final)
+            if self.store.version > 1:
+                raise RuntimeError("stopped after a day")
+
+    store = RegistryStore.create(spark, scratch + "-b")
+    with pytest.raises(Exception, match="stopped after a day"):
+        OneDay(spark, mirror, store, scratch + "-sb").run(_stream(spark, folder), scratch + "-cb")
+    assert store.version == 2
+    cut = FrontfileIngest(spark, mirror, store, scratch + "-sb")
     cut.run(_stream(spark, folder), scratch + "-cb")
 
     assert _reg(full.store) == _reg(cut.store)
     days = sorted((str(r.feed_date), r.status) for r in cut.day_reports().collect())
     assert days == sorted((str(r.feed_date), r.status) for r in full.day_reports().collect())
     assert len(days) == len({d for d, _ in days})
+    changes = sorted(tuple(r) for r in cut.changes().collect())
+    assert changes == sorted(tuple(r) for r in full.changes().collect()) and changes
+    # One version per day, however many days a micro-batch held.
+    assert full.store.version == cut.store.version == 1 + len(days)
 
 
 def test_every_named_file_when_asked(spark, mirror, store):

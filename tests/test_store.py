@@ -1,19 +1,78 @@
-"""Publishing after a failed attempt, and rules that must not depend on the session."""
+"""Versions of a stored table: change sets, appends, failed attempts and the change feed."""
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from chemledger.functions.fields import compound_id_of_text
 from chemledger.functions.paths import utc_date
-from chemledger.sources.store import REGISTRY_SCHEMA, KeyViolation, RegistryStore
-from pyspark.sql import functions as F
+from chemledger.sources.store import REGISTRY_SCHEMA, KeyViolation, RegistryStore, Version
 
 
 def registry(spark, *ids):
     return spark.createDataFrame([(i, "C", "x", "k", n) for n, i in enumerate(ids)], REGISTRY_SCHEMA)
 
 
+def changes(spark, *rows):
+    """Rows ``(entry, id, smiles)`` of a change set."""
+    return spark.createDataFrame(
+        [(entry, i, smiles, "x", "k") for entry, i, smiles in rows],
+        "entry int, compound_id int, smiles string, std_inchi string, std_inchikey string",
+    )
+
+
+def held(store, version=None):
+    return sorted((r.compound_id, r.smiles) for r in store.read(version).collect())
+
+
+def files_below(folder, name):
+    import os
+
+    return sum(len(files) for _, _, files in os.walk(f"{folder}/{name}"))
+
+
+def test_versions_are_a_base_and_change_sets(spark, scratch):
+    stored = spark.createDataFrame([(1, "a", "x", "k", 5), (1, "b", "x", "k", 7), (2, "c", "x", "k", 6)], REGISTRY_SCHEMA)
+    store = RegistryStore.create(spark, scratch, stored)
+    before = files_below(scratch, "snapshots")
+    log = store.publish_changes(changes(spark, (0, 2, "d"), (2, 2, "e"), (2, 3, "f")), [Version("p"), Version("q"), Version("r")])
+    assert files_below(scratch, "snapshots") == before
+    assert held(store, 1) == [(1, "a"), (1, "b"), (2, "c")]
+    assert held(store, 2) == held(store, 3) == [(1, "b"), (2, "d")]
+    assert held(store) == [(1, "b"), (2, "e"), (3, "f")]
+    assert [(r["label"], r["batch_rows"], r["new_rows"], r["row_count"]) for r in log] == [
+        ("p", 1, -1, 2), ("q", 0, 0, 2), ("r", 2, 1, 3)]
+    assert sorted((r.version, r.change, r.compound_id, r.smiles) for r in store.change_feed(1).collect()) == [
+        (2, "replaced", 2, "d"), (4, "inserted", 3, "f"), (4, "replaced", 2, "e")]
+    reopened = RegistryStore(spark, scratch)
+    reopened.publish_changes(changes(spark, (0, 3, "f"), (0, 1, "g")), [Version()])
+    assert [(r.change, r.compound_id) for r in reopened.change_feed(4).collect()] == [("replaced", 1)]
+    latest = held(reopened)
+    reopened.compact()
+    assert held(reopened) == latest == [(1, "g"), (2, "e"), (3, "f")] and held(reopened, 3) == [(1, "b"), (2, "d")]
+    reopened.publish_changes(changes(spark, (0, 4, "h")), [Version()])
+    assert held(reopened) == [*latest, (4, "h")] and reopened.row_count == 4
+
+
+def test_appended_rows_stay_until_the_next_merge(spark, scratch):
+    store = RegistryStore.create(spark, scratch, registry(spark, 1, 2))
+    store.publish_changes(changes(spark, (0, 1, "a"), (0, 1, "b")), [Version()], append=True, order=["smiles"])
+    assert held(store) == [(1, "C"), (1, "a"), (1, "b"), (2, "C")] and store.row_count == 4
+    store.publish_changes(changes(spark, (0, 3, "c")), [Version()])
+    assert held(store) == [(1, "b"), (2, "C"), (3, "c")] and store.row_count == 3
+
+
+def test_changes_keep_the_key(spark, scratch):
+    store = RegistryStore.create(spark, scratch, registry(spark, 1))
+    for broken in ([(0, 2, "a"), (0, 2, "b")], [(0, None, "a")]):
+        with pytest.raises(KeyViolation):
+            store.publish_changes(changes(spark, *broken), [Version()])
+    assert store.version == 1 and held(store) == [(1, "C")]
+    store.publish_changes(changes(spark, (0, 2, "a")), [Version()])
+    assert held(store) == [(1, "C"), (2, "a")]
+
+
 def test_publish_works_after_a_key_violation(spark, scratch):
     store = RegistryStore.create(spark, scratch, registry(spark, 1))
     with pytest.raises(KeyViolation):

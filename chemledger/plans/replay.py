@@ -1,221 +1,197 @@
 """Replay a scheduler's run log against the feed as it stood at each run.
 
 Each run sees only files published by its ``run_at`` and starts from the
-previous run's registry and backlog; a failed run changes neither. The
-replay avoids rewriting the registry once per run:
-
-1. every (run, candidate day) pair is resolved in one metadata job, and
-   every data file is checked once for lines that must fail a load;
-2. the run log (one row per scheduled run, a small control table) is walked
-   on the driver to carry the backlog and decide which runs fail;
-3. the rows of all successful runs are merged in one pass, run order being
-   the batch order, which equals applying the runs one after another;
-4. each successful run's changes (its first row per id) are written as one
-   partition of a change table, so the registry after any run is the stored
-   registry merged with the changes up to it; the final registry is
-   published as a snapshot with the backlog.
+previous run's registry and backlog; a failed run changes neither.
+
+1. What a load of a day reads changes only when one of its files appears. Each day
+   is resolved once per such moment, so the work grows with the files and not
+   with runs times days. A run uses the last moment before it.
+2. Every file that a run may read is read once, typed and checked.
+3. The run log is walked to carry the backlog and to tell which runs fail. That
+   needs one small row per day and moment, never a feed line.
+4. The rows of all runs are published as one change set, with a version per run
+   that holds its report and the backlog after it. So the registry after any run
+   is the store's version of that run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right
+from collections import defaultdict
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from chemledger.functions.paths import BACK_DATA_SUFFIX
 from chemledger.operators import feed as feed_ops
-from chemledger.operators.registry import REGISTRY_COLUMNS, first_per_key, merge_batches
-from chemledger.plans.batches import back_batch_files, front_batch_files
-from chemledger.plans.feed import Feed, tsv_paths
-from chemledger.plans.loads import staged_batch
-from chemledger.sources.store import RegistryStore
-
-RUN_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("mode", T.StringType()),
-        T.StructField("days", T.ArrayType(T.DateType())),
-        T.StructField("backlog", T.ArrayType(T.DateType())),
-        T.StructField("message", T.StringType()),
-    ]
-)
-
-
-def _mode(run) -> str:
-    if not run.frontfile:
-        return "backfile"
-    d, m, y = run.custom_day, run.custom_month, run.custom_year
-    if d is None and m is None and y is None:
-        return "today"
-    if d is not None and m is not None and y is not None:
-        return "day"
-    if d is None and m is not None and y is not None:
-        return "month"
-    if d is None and m is None and y is not None:
-        return "year"
-    return "invalid"
-
-
-def _file_problems(feed: Feed) -> set[str]:
-    """Paths of data files holding at least one line that must fail a load."""
-    typed = feed.typed(tsv_paths(feed))
-    bad = typed.where(F.col("problem").isNotNull()).select("path").distinct().collect()
-    return {r.path for r in bad}
-
-
-def replay_runs(feed: Feed, store: RegistryStore, runs: DataFrame, on_conflict: str = "replace"):
-    """Replay ``runs`` (the run log) and publish the final registry and backlog.
-
-    Returns ``(run_log, changes_path)``: one row per run with its status,
-    the days it loaded and the backlog after it, and the folder of per-run
-    change sets.
+from chemledger.operators.registry import first_per_key
+from chemledger.plans.batches import front_batch_files
+from chemledger.plans.feed import Feed
+from chemledger.plans.loads import stage
+from chemledger.sources.store import RegistryStore, Version
+
+ASSIGNED = "entry int, batch_seq int, part_seq int, file_seq int, path string"
+
+
+def _asked_days(run) -> tuple[dt.date, dt.date, str]:
+    """First and last day that a frontfile run names, and whether it is ``today``, a ``day`` or a ``period``.
+
+    Raises ValueError for a combination without meaning and for impossible dates.
+    """
+    asked = (run.custom_day, run.custom_month, run.custom_year)
+    if asked == (None, None, None):
+        today = run.run_at.astimezone(dt.timezone.utc).date()
+        return today, today, "today"
+    if run.custom_year is None or (run.custom_day is not None and run.custom_month is None):
+        raise ValueError("a run needs a day, a month or a year, or none of them")
+    first, last, single = feed_ops.period_bounds(*asked)
+    return first, last, "day" if single else "period"
+
+
+@dataclass
+class _Timeline:
+    """The files a load of one day reads, from each moment on that changes them."""
+
+    moments: list[dt.datetime] = field(default_factory=list)
+    files: list[list[tuple[int, str, bool]]] = field(default_factory=list)
+
+    def at(self, moment: dt.datetime) -> list[tuple[int, str, bool]] | None:
+        """``file_seq, path, in_catalog`` of each file; None while the day has no directory."""
+        place = bisect_right(self.moments, moment)
+        return self.files[place - 1] if place else None
+
+
+def day_timelines(feed: Feed, days: DataFrame) -> dict[dt.date, _Timeline]:
+    """Resolve each of ``days`` (``feed_date``) at every moment one of its files appeared."""
+    files = feed.files()
+    own = files.join(days, "feed_date", "left_semi").select("feed_date", "modified_at")
+    named = feed_ops.keep_manifest_lines(feed.manifest_lines(days)).select(
+        "feed_date", feed_ops.front_path_of_manifest_entry(F.col("dir"), F.col("file_name")).alias("path")
+    )
+    named = named.join(files.select("path", "modified_at"), "path").select("feed_date", "modified_at")
+    first = own.groupBy("feed_date").agg(F.min("modified_at").alias("_first"))
+    moments = own.unionByName(named).distinct().join(first, "feed_date").where("modified_at >= _first")
+    found = sorted((r.feed_date, r.modified_at) for r in moments.collect())
+    request = feed.spark.createDataFrame(
+        [(n, 1, day, moment) for n, (day, moment) in enumerate(found)],
+        "batch_seq int, part_seq int, feed_date date, as_of timestamp",
+    )
+    _, chosen = front_batch_files(feed, request)
+    reads = defaultdict(list)
+    for r in chosen.collect():
+        reads[r.batch_seq].append((r.file_seq, r.path, r.in_catalog))
+    timelines: dict[dt.date, _Timeline] = defaultdict(_Timeline)
+    for n, (day, moment) in enumerate(found):
+        timelines[day].moments.append(moment)
+        timelines[day].files.append(sorted(reads[n]))
+    return timelines
+
+
+def _needed_days(feed: Feed, runs: list, backlog: list[dt.date]) -> DataFrame:
+    """Existing days that some run may read."""
+    periods = {(day, day) for day in backlog}
+    for run in runs:
+        if run.frontfile:
+            try:
+                periods.add(_asked_days(run)[:2])
+            except ValueError:  # the run fails, which the walk records
+                continue
+    periods = feed.spark.createDataFrame(sorted(periods), "_first date, _last date")
+    days = feed.files().where(F.col("feed_date").isNotNull()).select("feed_date").distinct()
+    return days.join(periods, F.col("feed_date").between(F.col("_first"), F.col("_last")), "left_semi")
+
+
+def replay_runs(feed: Feed, store: RegistryStore, runs: DataFrame) -> None:
+    """Replay ``runs`` (the run log) in order of ``run_id``; every run becomes a version of the store.
+
+    A version's label is its ``run_id``; :func:`run_reports` lists them.
     """
     spark = feed.spark
     log = runs.orderBy("run_id").collect()
-    files = feed.files()
-    all_days = sorted(r.feed_date for r in files.where(F.col("feed_date").isNotNull())
-                      .select("feed_date").distinct().collect())
-    backlog = sorted({r.feed_date for r in store.read_backlog().collect()})
-
-    # 1. resolve every candidate (run, day) pair at the run's time, in one job
-    candidates = set(all_days) | set(backlog)
-    for run in log:
-        candidates.add(run.run_at.astimezone(dt.timezone.utc).date())
-    requests = [
-        (i + 1, j + 1, day, run.run_at)
-        for i, run in enumerate(log) if _mode(run) != "backfile"
-        for j, day in enumerate(sorted(candidates))
-    ]
-    request_df = spark.createDataFrame(
-        requests, "batch_seq int, part_seq int, feed_date date, as_of timestamp"
+    backlog = sorted(r.feed_date for r in store.read_backlog().collect())
+    timelines = day_timelines(feed, stage(_needed_days(feed, log, backlog), "replay-days"))
+    history = feed.files().where((F.col("tree") == "backfile") & F.col("file_name").endswith(BACK_DATA_SUFFIX))
+    years = {r.year_dir: r.year for r in feed_ops.backfile_dirs(feed.files()).where("year is not null").collect()}
+    in_history = sorted((r.year_dir, r.path, r.modified_at) for r in history.collect() if r.year_dir in years)
+    if all(run.frontfile for run in log):
+        in_history = []
+
+    paths = {path for line in timelines.values() for files in line.files for _, path, ok in files if ok}
+    rows = stage(feed.typed(sorted(paths | {path for _, path, _ in in_history})).drop("raw_text"), "replay-rows")
+    problems = dict(
+        rows.where(F.col("problem").isNotNull()).groupBy("path").agg(F.min("problem")).collect()
     )
-    status_df, files_df = front_batch_files(feed, request_df)
-    exists = {(r.batch_seq, r.feed_date) for r in status_df.where("exists").collect()}
-    day_files: dict = {}
-    for r in files_df.collect():
-        day_files.setdefault((r.batch_seq, r.feed_date), []).append((r.file_seq, r.path, r.in_catalog))
-    bad_files = _file_problems(feed)
-
-    # 2. walk the run log on the driver: small control data only
-    chosen_files: list[tuple] = []
-    back_requests: list[tuple] = []
-    run_rows = []
-    for i, run in enumerate(log):
-        seq = i + 1
-        mode = _mode(run)
-        days: list = []
-        new_backlog = backlog
-        message = None
+
+    versions, assigned = [], []
+    for entry, run in enumerate(log):
+        about = Version(str(run.run_id), backlog=backlog)
         try:
-            if mode == "invalid":
-                raise ValueError("a run needs a day, a month or a year, or none of them")
-            if mode == "backfile":
-                back_requests.append((seq, run.start_year, run.end_year, run.run_at))
-            elif mode == "today":
-                today = run.run_at.astimezone(dt.timezone.utc).date()
-                wanted = [today] + [d for d in backlog if d != today]
-                days = [d for d in wanted if (seq, d) in exists]
-                new_backlog = sorted(d for d in wanted if (seq, d) not in exists)
+            if run.frontfile:
+                picked, backlog = _front_files(run, timelines, backlog)
+                # One batch; its days are parts in the order they are read.
+                picked = [(1, part, *file) for part, files in enumerate(picked, 1) for file in files]
             else:
-                first, last, single = feed_ops.period_bounds(
-                    run.custom_day, run.custom_month, run.custom_year
-                )
-                if single:
-                    if (seq, first) in exists:
-                        days = [first]
-                    else:
-                        new_backlog = sorted(set(backlog) | {first})
-                else:
-                    days = [d for d in sorted(candidates) if first <= d <= last and (seq, d) in exists]
-                    if not days:
-                        raise ValueError(f"no frontfile day exists between {first} and {last}")
-            picked = [
-                (seq, part + 1, d, fs, p, ok)
-                for part, d in enumerate(days)
-                for fs, p, ok in sorted(day_files.get((seq, d), []))
-            ]
-            missing = [p for *_, p, ok in picked if not ok]
-            bad = [p for *_, p, ok in picked if ok and p in bad_files]
-            if missing or bad:
-                raise ValueError(f"missing files {missing[:3]}; bad lines in {bad[:3]}")
-            chosen_files += picked
-            backlog = new_backlog
-            status = "loaded"
+                dirs = sorted(d for d, year in years.items() if run.start_year <= year <= run.end_year)
+                picked = [
+                    (dirs.index(d) + 1, 1, n, path, True)
+                    for n, (d, path, moment) in enumerate(in_history) if d in dirs and moment <= run.run_at
+                ]
+            wrong = [f"missing file {path}" for *_, path, ok in picked if not ok]
+            wrong += [f"{problems[path]} in {path}" for *_, path, ok in picked if ok and path in problems]
+            if wrong:
+                raise ValueError("; ".join(wrong))
         except ValueError as exc:
-            if back_requests and back_requests[-1][0] == seq:
-                back_requests.pop()
-            status, message, days = "failed", str(exc), []
-        run_rows.append((run.run_id, status, mode, days, list(backlog), message))
-
-    # backfile runs: their files, checked the same way
-    for seq, start, end, as_of in back_requests:
-        dirs = feed_ops.select_backfile_dirs(files, start, end).orderBy("batch_seq").collect()
-        req = spark.createDataFrame([(seq, d.year_dir, as_of) for d in dirs],
-                                    "batch_seq int, year_dir string, as_of timestamp")
-        picked = [tuple(r) for r in back_batch_files(feed, req).collect()]
-        # within a backfile run each directory is its own batch, in name order
-        order = {d.year_dir: d.batch_seq for d in dirs}
-        picked = [(seq, order[p.split("/")[3]], None, fs, p, ok) for (_, _, _, fs, p, ok) in picked]
-        if any(p in bad_files for *_, p, ok in picked):
-            idx = next(k for k, r in enumerate(log) if k + 1 == seq)
-            rid = log[idx].run_id
-            run_rows = [(r[0], "failed", r[2], [], r[4], "bad lines in a backfile directory")
-                        if r[0] == rid else r for r in run_rows]
-            continue
-        chosen_files += picked
-
-    # 3. one merge over every successful run
-    run_log = spark.createDataFrame(run_rows, RUN_LOG_SCHEMA)
-    changes_path = f"{store.location}/run_changes"
-    final_backlog = spark.createDataFrame([(d,) for d in backlog], "feed_date date")
-    stored = store.read()
-    # batch order: run, then (for backfile runs) directory
-    renumbered = sorted({(r[0], r[1] if r[2] is None else 0) for r in chosen_files})
-    batch_of = {key: k + 1 for k, key in enumerate(renumbered)}
-    assigned = [
-        (batch_of[(r[0], r[1] if r[2] is None else 0)], r[1] if r[2] is not None else 1,
-         r[2], r[3], r[4], r[5])
-        for r in chosen_files
-    ]
-    run_of_batch = spark.createDataFrame(
-        [(b, log[key[0] - 1].run_id) for key, b in batch_of.items()], "batch_seq int, run_id bigint"
+            about.status, about.message = "failed", str(exc)
+            backlog = about.backlog
+        else:
+            about.status, about.backlog = "done", backlog
+            assigned += [(entry, batch, part, seq, path) for batch, part, seq, path, _ in picked]
+        versions.append(about)
+
+    files = stage(spark.createDataFrame(assigned, ASSIGNED), "replay-files")
+    taken = first_per_key(
+        rows.join(files, "path"), ["entry", "compound_id"],
+        [F.desc("batch_seq"), F.col("part_seq"), F.col("file_seq"), F.col("row_seq")],
     )
-    if not assigned:
-        changes = spark.createDataFrame([], "run_id bigint, compound_id int, smiles string, "
-                                            "std_inchi string, std_inchikey string")
-        changes.write.partitionBy("run_id").mode("errorifexists").parquet(changes_path)
-        store.publish(None, final_backlog, kind="replay", detail={"runs": len(log)})
-    else:
-        with staged_batch(feed, assigned, "replay-batch") as rows:
-            changes = first_per_key(
-                rows.join(F.broadcast(run_of_batch), "batch_seq"), ["run_id", "compound_id"],
-                [F.col("batch_seq").desc(), F.col("part_seq"), F.col("file_seq"), F.col("line_seq")],
-            ).select("run_id", *REGISTRY_COLUMNS)
-            changes.write.partitionBy("run_id").mode("errorifexists").parquet(changes_path)
-            store.publish(merge_batches(stored, rows, on_conflict), final_backlog,
-                          kind="replay", detail={"runs": len(log)})
-    run_log.write.mode("errorifexists").parquet(f"{store.location}/run_log")
-    return run_log, changes_path
-
-
-def registry_after_run(spark, stored: DataFrame, changes_path: str, run_id: int) -> DataFrame:
-    """The registry as it stood after ``run_id``: stored rows merged with the
-    change sets of every successful run up to it, later runs winning.
-
-    Only the change partitions up to the run are read (partition pruning on
-    ``run_id``); the run order is one row per run, small enough to broadcast,
-    and the merge is the usual single shuffle by id.
+    store.publish_changes(taken, versions, kind="run")
+
+
+def _front_files(run, timelines: dict[dt.date, _Timeline], backlog: list[dt.date]) -> tuple[list, list[dt.date]]:
+    """Files of each day a frontfile run reads, and the backlog it leaves."""
+    first, last, mode = _asked_days(run)
+    if mode == "period":
+        days = sorted(day for day in timelines if first <= day <= last)
+        found = [files for day in days if (files := timelines[day].at(run.run_at)) is not None]
+        if not found:
+            raise ValueError(f"no frontfile day exists between {first} and {last}")
+        return found, backlog
+    wanted = [first, *(day for day in backlog if day != first)] if mode == "today" else [first]
+    reads = {day: timelines[day].at(run.run_at) if day in timelines else None for day in wanted}
+    missing = {day for day, files in reads.items() if files is None}
+    left = missing if mode == "today" else missing | set(backlog)
+    return [files for files in reads.values() if files is not None], sorted(left)
+
+
+def run_reports(store: RegistryStore, runs: DataFrame) -> DataFrame:
+    """One row per replayed run: ``run_id, status, batch_rows, new_rows, final_rows, backlog, message``.
+
+    ``batch_rows`` is null for failed runs and for loads of the history. A failed
+    run has no new rows and says why it failed.
     """
-    changes = spark.read.parquet(changes_path).where(F.col("run_id") <= run_id)
-    runs = changes.select("run_id").distinct()
-    order = runs.select("run_id", F.row_number().over(Window.orderBy("run_id")).cast("int").alias("batch_seq"))
-    batches = changes.join(F.broadcast(order), "run_id").select(
-        *REGISTRY_COLUMNS,
-        "batch_seq",
-        F.lit(1).alias("part_seq"),
-        F.lit(1).alias("file_seq"),
-        F.lit(0).cast("bigint").alias("line_seq"),
+    log = store.commits().where("kind = 'run'").withColumn("run_id", F.col("label").cast("bigint"))
+    front = (F.col("status") == "done") & F.col("frontfile")
+    return log.join(runs.select("run_id", "frontfile"), "run_id").select(
+        "run_id", "status", F.when(front, F.coalesce("batch_rows", F.lit(0))).alias("batch_rows"),
+        F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows"), F.col("row_count").alias("final_rows"),
+        "backlog", "message",
     )
-    return merge_batches(stored, batches, "replace")
+
+
+def version_of_run(store: RegistryStore, run_id: int) -> int:
+    """The store's version that a replayed run left."""
+    row = store.commits().where((F.col("kind") == "run") & (F.col("label") == str(run_id))).first()
+    if row is None:
+        raise ValueError(f"run {run_id} was never replayed")
+    return row.version

@@ -269,12 +269,12 @@ class TableStore:
         )
         placed.select(*self.schema.names, "version").write.parquet(f"{self.location}/changes/v={folder}")
         written = self._changed_rows([folder])
-        if not append:
-            keyed = written.groupBy("version", *self.keys).count()
-            bad = keyed.where((F.col("count") > 1) | ~without_nulls(self.keys)).limit(5).collect()
-            if bad:
-                raise KeyViolation(f"changes break the key: {[tuple(row) for row in bad]}")
-        sizes = {r.version: r for r in written.groupBy("version").agg(F.count("*").alias("n"), F.max("row_pos").alias("top")).collect()}
+        per_key = written.groupBy("version", *self.keys).agg(F.count("*").alias("_n"), F.max("row_pos").alias("_top"))
+        sizes = {r.version: r for r in per_key.groupBy("version").agg(
+            F.sum("_n").alias("n"), F.max("_top").alias("top"), F.count_if((F.col("_n") > 1) | ~without_nulls(self.keys)).alias("bad")
+        ).collect()}
+        if not append and any(size.bad for size in sizes.values()):
+            raise KeyViolation(f"changes repeat {sum(size.bad for size in sizes.values())} keys or hold null ones")
         new_keys = dict(self._new_keys(written).collect()) if sizes else {}
         log, state = [], self._before()
         for number, about in enumerate(versions, first):
@@ -284,7 +284,7 @@ class TableStore:
                 rows = state["row_count"] + sizes[number].n if append else keys
                 values = {"changes": folder, "appended": append, "row_count": rows, "key_count": keys, "last_pos": sizes[number].top}
             entry = self._entry(kind, about, state, **values)
-            if about.batch_rows is None and about.status == "loaded":
+            if about.batch_rows is None and about.status != "failed":
                 entry["batch_rows"] = sizes[number].n if number in sizes else 0
             log.append(entry)
             state = {name: entry[name] for name in state}
@@ -304,6 +304,12 @@ class TableStore:
         known = matching(self.stored_keys(), firsts, self.keys, "left_semi").distinct()
         return matching(firsts, known, self.keys, "left_anti").groupBy("version").count()
 
+    def last_changes(self) -> DataFrame:
+        """The last version that changed each key, since the store was created."""
+        log = self.commits().where(F.col("changes").isNotNull()).select("changes").distinct()
+        changed = self._changed_rows([row.changes for row in log.collect()])
+        return changed.groupBy(*self.keys).agg(F.max("version").alias("version"))
+
     def compact(self) -> int:
         """Write the latest version as a new base, so that reads need no change sets."""
         return self.publish(self.read(), kind="compact", check_key=False)

@@ -65,13 +65,18 @@ class Feed:
     def headers(self, paths, lines: DataFrame | None = None) -> DataFrame:
         return read_headers(self.spark, self.root, paths, lines)
 
-    def scan(self, paths, lines: DataFrame | None = None, folder: str | None = None) -> DataFrame:
-        """Text fields of every data line of the given files."""
-        return scan_feed_tsv(self.spark, self.root, paths, lines, folder, self.headings)
+    def scan(self, paths, lines: DataFrame | None = None, folder: str | None = None,
+             optional: dict[str, str] | None = None) -> DataFrame:
+        """Text fields of every data line of the given files.
 
-    def typed(self, paths, lines: DataFrame | None = None, folder: str | None = None) -> DataFrame:
+        ``optional`` maps further columns to headings that a file may lack.
+        """
+        return scan_feed_tsv(self.spark, self.root, paths, lines, folder, self.headings, optional)
+
+    def typed(self, paths, lines: DataFrame | None = None, folder: str | None = None,
+              optional: dict[str, str] | None = None) -> DataFrame:
         """Scanned lines with ``compound_id`` and ``problem``."""
-        return type_compound_fields(self.scan(paths, lines, folder))
+        return type_compound_fields(self.scan(paths, lines, folder, optional))
 
 
 def tsv_paths(feed: Feed) -> list[str]:

@@ -166,11 +166,16 @@ def registry_growth_by_day(feed: Feed, stored: DataFrame, first_day: dt.date, la
 def rebuild_rows(feed: Feed, start_year: int, end_year: int,
                  first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Backfile directories, then every existing frontfile day, each its own batch."""
+    return read_batches(feed, rebuild_files(feed, start_year, end_year, first_day, last_day))[0]
+
+
+def rebuild_files(feed: Feed, start_year: int, end_year: int,
+                  first_day: dt.date, last_day: dt.date) -> list[tuple]:
+    """The files of the whole history and every existing day, in the order they are loaded."""
     back = backfile_request(feed, start_year, end_year)
-    n_back = back.count()
     days = existing_days_in(feed, first_day, last_day)
-    front = days_request(feed.spark, days, first_seq=n_back + 1)
-    return checked_rows(feed, front, back)
+    _, front = front_batch_files(feed, days_request(feed.spark, days, first_seq=back.count() + 1))
+    return collect_files(back_batch_files(feed, back)) + collect_files(front)
 
 
 def link_changes(inhouse: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ again before parsing. A quote that is never closed joins nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -139,47 +141,64 @@ def read_headers(
     return listed.join(_first_lines(lines)[0].select("path", "header"), "path", "left")
 
 
-def scan_feed_tsv(
+def scan_fields(
     spark: SparkSession,
     root: str,
     paths: Sequence[str],
+    required: Mapping[str, str],
+    optional: Mapping[str, str] | None = None,
     lines: DataFrame | None = None,
     folder: str | None = None,
-    headings: Sequence[str] = REQUIRED_HEADINGS,
 ) -> DataFrame:
     """One row per data line of the given gzip TSV files, blank lines included.
 
-    Columns: ``path`` (catalog path), ``row_seq`` (order within the file),
-    ``line_no`` (1-based), the four text fields ``chem_id_text, smiles,
-    std_inchi, std_inchikey``, ``has_all_columns`` (the header holds all four
-    required headings) and ``raw_text``, the line as written. A field is NULL
-    when the line is short, the heading is absent, or its text is a
-    missing-value token; other text is verbatim, backslashes included.
+    ``required`` and ``optional`` map the text columns wanted to the headings
+    that feed them. Besides these columns a row has ``path`` (catalog path),
+    ``row_seq`` (order within the file), ``line_no`` (1-based),
+    ``has_all_columns`` (the header holds all required headings) and
+    ``raw_text``, the line as written. A field is NULL when the line is short,
+    the heading is absent, or its text is a missing-value token; other text is
+    verbatim, backslashes included.
 
     ``lines`` are the files' staged lines, if they have been read already.
     Otherwise they are staged in ``folder``, which the result reads from.
-    ``headings`` name the id, SMILES, InChI and InChIKey columns, in this order,
-    for feeds that spell them differently.
     """
     if lines is None:
         folder = folder or new_work_dir(spark, "feed-lines")
         lines = stage_lines(spark, root, paths, folder)
     files, width = _first_lines(lines, folder and f"{folder}/headers")
-    positions = [F.array_position("header", heading) for heading in headings]
-    files = files.select(
-        "path", "first_seq", *[F.coalesce(p, F.lit(0)).cast("int").alias(n) for p, n in zip(positions, FIELD_NAMES)]
-    )
+    headings = {**required, **(optional or {})}
+    places = {name: F.coalesce(F.array_position("header", heading), F.lit(0)) for name, heading in headings.items()}
+    files = files.select("path", "first_seq", *[place.cast("int").alias(name) for name, place in places.items()])
     rows = lines.join(files, "path").where("row_seq > first_seq").withColumn("cells", _cells(F.col("line"), width))
     return rows.select(
         "path",
         (F.col("row_seq") - F.col("first_seq")).alias("line_no"),
         "row_seq",
-        *[null_tokens_to_null(F.get("cells", F.col(n) - 1)).alias(n) for n in FIELD_NAMES],
-        (F.least(*FIELD_NAMES) > 0).alias("has_all_columns"),
+        *[null_tokens_to_null(F.get("cells", F.col(name) - 1)).alias(name) for name in headings],
+        reduce(and_, [F.col(name) > 0 for name in required]).alias("has_all_columns"),
         F.col("line").alias("raw_text"),
     )
 
 
+def scan_feed_tsv(
+    spark: SparkSession,
+    root: str,
+    paths: Sequence[str],
+    lines: DataFrame | None = None,
+    folder: str | None = None,
+    headings: Sequence[str] = REQUIRED_HEADINGS,
+    optional: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The four compound fields of every data line, as :func:`scan_fields` gives them.
+
+    ``headings`` name the id, SMILES, InChI and InChIKey columns, in this order,
+    for feeds that spell them differently.
+    """
+    required = dict(zip(FIELD_NAMES, headings, strict=True))
+    return scan_fields(spark, root, paths, required, optional, lines, folder)
+
+
 def type_compound_fields(lines: DataFrame) -> DataFrame:
     """Add ``compound_id`` (INT or NULL) and ``problem`` to scanned lines.
 

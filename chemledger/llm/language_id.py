@@ -157,4 +157,5 @@ def tell_language(model: LanguageModel, text: Column) -> Column:
     def tell(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.tell(t) for t in texts], dtype=object)
 
-    return tell(text)
+    # Else Spark repeats the call, in workers of its own, for a filter on the result.
+    return tell.asNondeterministic()(text)

@@ -7,12 +7,13 @@ significant digit first and drops what is alone after it.
 The first digit of a window is its anchor, the 24-byte gram with the smallest
 hash inside it, so equal windows have equal anchors at equal offsets, and about
 one position in forty has to be sorted instead of all. Suffixes whose anchor
-occurs once are done. For the others a second pass compares the windows around
-the anchor through their full depth; the earliest place of each stays.
+occurs once are done. For the others the windows around the anchor are ordered
+by their bytes, eight at a time, and leave as soon as they are alone. What is
+left after the last bytes is equal; the earliest place of each window stays.
 
 An anchor that occurs very often, such as part of a line that many documents
-share, would make that pass large for one task. Its windows are dealt out by
-their own hash instead, and the earliest place of each is a minimum.
+share, would make that sort large for one task. Its windows are dealt out by
+128 bits of their own hashes instead, and the earliest place of each is a minimum.
 """
 
 from __future__ import annotations
@@ -30,29 +31,35 @@ from chemledger.llm.staging import small_side, staged
 
 #: Bytes of a window, and of the gram that is its first digit.
 LENGTH, GRAM = 100, 24
-#: Occurrences up to which the windows around an anchor are compared in one task,
-#: which then holds some 100 MB of them at most.
+#: Occurrences up to which the windows around an anchor are sorted in one task,
+#: which then holds some 10 MB of text around them.
 OFTEN = 50_000
+#: Windows sorted at a time.
+_WINDOWS = 800_000
 #: Bytes handled at a time; a bound on memory, not on what is read.
 _PIECE = 1 << 20
-_BYTES = np.random.default_rng(11).integers(0, 2**64, size=256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15
+_BYTES = np.random.default_rng(11).integers(0, 2**64, size=(2, 256), dtype=np.uint64)
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """Hashes of all substrings of ``width`` bytes, built up from powers of two."""
-    part, size, done, covered = _BYTES[data], 1, None, 0
+def rolling_hashes(data: np.ndarray, width: int, which: int = 0) -> np.ndarray:
+    """Hashes of all substrings of ``width`` bytes, built up from powers of two.
+
+    ``which`` (0 or 1) chooses between two independent hashes.
+    """
+    base = _BASES[which]
+    part, size, done, covered = _BYTES[which][data], 1, None, 0
     while True:
         if width & size:
             if done is None:
                 done = part
             else:
                 count = len(data) - covered - size + 1
-                done = done[:count] * np.uint64(pow(_BASE, size, 2**64)) + part[covered : covered + count]
+                done = done[:count] * np.uint64(pow(base, size, 2**64)) + part[covered : covered + count]
             covered += size
         if covered == width:
             break
-        part = part[:-size] * np.uint64(pow(_BASE, size, 2**64)) + part[size:]
+        part = part[:-size] * np.uint64(pow(base, size, 2**64)) + part[size:]
         size *= 2
     done = (done ^ (done >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return done ^ (done >> np.uint64(29))
@@ -121,45 +128,78 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 grams = np.frombuffer(raw, dtype=np.uint8)[places[:, None] + np.arange(GRAM)]
                 around = np.empty(len(places), dtype=object)
                 around[:] = [raw[b : p + LENGTH] for b, p in zip(begin.tolist(), places.tolist(), strict=True)]
-                yield rolling_hashes(grams.ravel(), GRAM)[::GRAM].view(np.int64), np.full(len(places), doc), begin, around
+                yield rolling_hashes(grams.ravel(), GRAM)[::GRAM].view(np.int64), np.full(len(places), doc), places, around
 
-    yield from _gathered(["gram", "doc_no", "begin", "around"], pieces())
+    yield from _gathered(["gram", "doc_no", "place", "around"], pieces())
 
 
-def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of windows that occur earlier; rows come ordered by gram, document and place."""
-    held, held_gram = None, None
+def later_copies(data: np.ndarray, starts: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """Which windows of ``data`` equal one further up in their bucket, as places in ``starts``.
+
+    ``bucket`` ascends. Windows are ordered within their bucket by eight bytes
+    after the other; each pass splits buckets and drops windows that are alone.
+    A bucket whose next bytes are all the same needs no sorting.
+    """
+    digit = data.astype(np.uint64)
+    for size in (1, 2, 4):
+        digit = (digit[:-size] << np.uint64(8 * size)) | digit[size:]
+    left = np.arange(len(starts))
+    for depth in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        value = digit[starts[left] + depth]
+        differs = (bucket[1:] == bucket[:-1]) & (value[1:] != value[:-1])
+        if differs.any():
+            mixed = np.flatnonzero(np.isin(bucket, np.unique(bucket[1:][differs])))
+            ordered = mixed[np.lexsort((value[mixed], bucket[mixed]))]
+            left[mixed], value[mixed] = left[ordered], value[ordered]
+        leads = np.ones(len(left) + 1, dtype=bool)
+        leads[1:-1] = (bucket[1:] != bucket[:-1]) | (value[1:] != value[:-1])
+        together = ~(leads[:-1] & leads[1:])
+        left, bucket = left[together], np.cumsum(leads[:-1])[together]
+        if not len(left):
+            return left
+    # The sort is stable, so the first of each bucket is the one furthest up.
+    return left[1:][bucket[1:] == bucket[:-1]]
+
+
+def _whole_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows ordered by gram in frames that never end within one."""
+    held = []
     for batch in batches:
         if not len(batch):
             continue
-        sizes = batch["around"].str.len().to_numpy()
-        ends = np.cumsum(sizes)
-        joined = np.frombuffer(b"".join(batch["around"]), dtype=np.uint8)
-        row = np.repeat(np.arange(len(batch)), sizes)
-        offset = np.arange(len(joined)) - (ends - sizes)[row]
-        fits = offset + LENGTH <= sizes[row]
-        row, offset = row[fits], offset[fits]
-        window = rolling_hashes(joined, LENGTH)[np.flatnonzero(fits)]
-        doc, start = batch["doc_no"].to_numpy()[row], batch["begin"].to_numpy()[row] + offset
         gram = batch["gram"].to_numpy()
-        # The last gram of a batch may go on in the next; its first places are carried over.
-        before = held if held_gram == gram[0] else np.empty((3, 0), dtype=np.int64)
-        keys = np.concatenate([before[0], window.view(np.int64)])
-        docs, starts = np.concatenate([before[1], doc]), np.concatenate([before[2], start])
-        order = np.lexsort((starts, docs, keys))
-        leads = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
-        first = order[np.flatnonzero(leads)[np.cumsum(leads) - 1]]
-        again = np.zeros(len(keys), dtype=bool)
-        again[order] = (docs[first] != docs[order]) | (starts[first] != starts[order])
-        last = np.concatenate([np.full(before.shape[1], gram[0] == gram[-1]), gram[row] == gram[-1]])
-        held, held_gram = np.stack([keys, docs, starts])[:, last & ~again], gram[-1]
-        again = again[before.shape[1] :]
-        hit = np.flatnonzero(again)
-        if len(hit):
-            breaks = np.flatnonzero((np.diff(hit) != 1) | (np.diff(row[hit]) != 0)) + 1
-            runs = np.split(hit, breaks) if len(breaks) else [hit]
-            head, tail = np.array([r[0] for r in runs]), np.array([r[-1] for r in runs])
-            yield pd.DataFrame({"doc_no": doc[head], "begin": start[head], "end": start[tail] + LENGTH})
+        last = int(np.searchsorted(gram, gram[-1]))
+        if last or (held and held[0]["gram"].iloc[0] != gram[-1]):
+            yield pd.concat([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pd.concat(held)
+
+
+def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of windows that occur earlier; rows come ordered by gram, document and place."""
+    for rows in _whole_grams(batches):
+        doc, place, gram = (rows[c].to_numpy() for c in ("doc_no", "place", "gram"))
+        number = np.cumsum(np.append(0, gram[1:] != gram[:-1]))
+        sizes = rows["around"].str.len().to_numpy()
+        data = np.frombuffer(b"".join(rows["around"]), dtype=np.uint8)
+        before = np.minimum(place, LENGTH - GRAM)
+        anchor = np.cumsum(sizes) - sizes + before
+        after = sizes - before
+        # Equal windows hold their anchor at the same offset, so each offset is sorted for itself.
+        step = max(1, _WINDOWS // len(rows))
+        for most in range(LENGTH - GRAM, -1, -step):
+            offset = np.arange(most, max(-1, most - step), -1)[:, None]
+            fits = np.flatnonzero((offset <= before) & (LENGTH - offset <= after))
+            bucket = (np.arange(len(offset))[:, None] * len(rows) + number).ravel()[fits]
+            again = fits[later_copies(data, (anchor - offset).ravel()[fits], bucket)]
+            hit = np.zeros((len(rows), len(offset) + 2), dtype=np.int8)
+            hit[again % len(rows), again // len(rows) + 1] = 1
+            turns = np.diff(hit, axis=1)
+            (row, head), tail = np.nonzero(turns == 1), np.nonzero(turns == -1)[1]
+            first = place[row] - most
+            yield pd.DataFrame({"doc_no": doc[row], "begin": first + head, "end": first + tail - 1 + LENGTH})
 
 
 def _frequent_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,9 +212,10 @@ def _frequent_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                     piece = data[at : at + _PIECE + LENGTH - 1]
                     lowest = _sliding(np.minimum, rolling_hashes(piece, GRAM), LENGTH - GRAM + 1)
                     chosen = np.flatnonzero(np.isin(lowest.view(np.int64), grams))
-                    yield rolling_hashes(piece, LENGTH)[chosen].view(np.int64), np.full(len(chosen), doc), chosen + at
+                    high, low = (rolling_hashes(piece, LENGTH, k)[chosen].view(np.int64) for k in (0, 1))
+                    yield high, low, np.full(len(chosen), doc), chosen + at
 
-    yield from _gathered(["window", "doc_no", "begin"], windows())
+    yield from _gathered(["high", "low", "doc_no", "begin"], windows())
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,12 +235,14 @@ def _repeats_of_frequent(sources: DataFrame, digits: DataFrame, frequent: DataFr
     """Runs of windows that occur earlier, for anchors too frequent for one task."""
     grams = digits.join(frequent, "gram").groupBy("doc_no").agg(F.collect_set("gram").alias("grams"))
     windows = staged(
-        sources.join(grams, "doc_no").mapInPandas(_frequent_windows, "window long, doc_no long, begin long"),
+        sources.join(grams, "doc_no").mapInPandas(_frequent_windows, "high long, low long, doc_no long, begin long"),
         "frequent-windows",
     )
     place = F.struct("doc_no", "begin")
-    earliest = windows.groupBy("window").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    again = windows.join(small_side(staged(earliest.drop("_n"), "earliest-windows")), "window").where(place != F.col("_first"))
+    earliest = windows.groupBy("high", "low").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    again = windows.join(small_side(staged(earliest.drop("_n"), "earliest-windows")), ["high", "low"]).where(
+        place != F.col("_first")
+    )
     return again.groupBy("doc_no").agg(F.collect_list("begin").alias("begins")).mapInPandas(
         _runs, "doc_no long, begin long, end long"
     )
@@ -255,10 +298,10 @@ def remove_repeated_passages(documents: DataFrame, often: int = OFTEN) -> DataFr
     frequent = shared.where(F.col("_n") > often).select("gram")
     places = digits.join(shared.where(F.col("_n") <= often).select("gram"), "gram").groupBy("doc_no").agg(F.collect_list("place").alias("places"))
     around = sources.join(places, "doc_no").mapInPandas(
-        _surroundings, "gram long, doc_no long, begin long, around binary"
+        _surroundings, "gram long, doc_no long, place long, around binary"
     )
     runs = staged(
-        around.repartition("gram").sortWithinPartitions("gram", "doc_no", "begin")
+        around.repartition("gram").sortWithinPartitions("gram", "doc_no", "place")
         .mapInPandas(_repeated, "doc_no long, begin long, end long"),
         "repeated-windows",
     )

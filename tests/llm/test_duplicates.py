@@ -4,6 +4,8 @@ import random
 from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from chemledger.llm import repeated_passages
 from chemledger.llm.exact_duplicates import find_exact_duplicates
 from chemledger.llm.near_duplicates import find_near_duplicates
@@ -71,6 +73,34 @@ def test_repeated_passages_equal_brute_force(documents):
         assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in found} == expected
 
 
+def test_windows_are_told_apart_by_their_bytes():
+    """Every anchor gets the same hash here, and texts differ in single bytes."""
+    draw = random.Random(6)
+    first = bytes(draw.choices(b"ab", k=300))
+    texts = [first, first[:150] + b"c" + first[151:], first[:199] + b"d" + first[200:], first[100:] + first[:100]]
+    rows = [(0, doc, place, text[max(0, place + 24 - LENGTH) : place + LENGTH])
+            for doc, text in enumerate(texts) for place in range(len(text) - 23)]
+    frame = pd.DataFrame(rows, columns=["gram", "doc_no", "place", "around"])
+    pieces = iter([frame[:7], frame[7:500], frame[500:500], frame[500:]])
+    found = {(r.doc_no, at) for runs in repeated_passages._repeated(pieces)
+             for r in runs.itertuples() for at in range(r.begin, r.end - LENGTH + 1)}
+    seen, expected = set(), set()
+    for doc, text in enumerate(texts):
+        for at in range(len(text) - LENGTH + 1):
+            window = text[at : at + LENGTH]
+            expected |= {(doc, at)} if window in seen else set()
+            seen.add(window)
+    assert found == expected and len(expected) > 100
+
+
+def test_passage_across_the_pieces_of_a_long_text(documents):
+    draw = np.random.default_rng(8)
+    long = bytes(draw.integers(97, 123, (1 << 20) + 5000, dtype=np.uint8)).decode()
+    passage = long[(1 << 20) - 70 : (1 << 20) + 80]
+    found = remove_repeated_passages(documents([(1, long, None, None, 1), (2, "-" + passage + "-", None, None, 1)]))
+    assert {r["doc_id"]: (r["n_removed"], r["n_spans"]) for r in found.collect()} == {1: (0, 0), 2: (150, 1)}
+
+
 def test_frequent_line_is_not_compared_in_one_task(documents, monkeypatch):
     """A line too short for a passage, in other surroundings each time."""
     draw = random.Random(4)

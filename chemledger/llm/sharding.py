@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from chemledger.llm.staging import running_total, shuffled_order, staged
 
-#: numpy draws hypergeometric counts from fewer items than this.
-_EXACT_DRAW_LIMIT = 1_000_000_000
-
 
 def shard_capacities(rows: int, shards: int, rng: np.random.Generator) -> np.ndarray:
     """Shard sizes at most one apart; chance decides which shards hold one more."""
@@ -27,25 +24,38 @@ def shard_capacities(rows: int, shards: int, rng: np.random.Generator) -> np.nda
     return sizes
 
 
-def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
-    """Rows that each partition sends to each shard; rows sum to ``counts``.
+def hypergeometric(good: int, bad: int, drawn: int, rng: np.random.Generator) -> int:
+    """How many of ``drawn`` items taken from ``good`` and ``bad`` ones are good.
 
-    Above a billion remaining rows the draw is multinomial, repeated until it
-    fits the room left; there the two distributions are practically the same.
+    Probabilities follow from the ratios of neighbouring ones, starting at the
+    most likely number, and one random number picks from their sum. They are
+    followed for twelve standard deviations and 40 more to each side; beyond
+    that they vanish in double precision. Any number of items will do.
     """
+    items = good + bad
+    mode = (drawn + 1) * (good + 1) // (items + 2)
+    spread = (drawn * (good / max(1, items)) * (bad / max(1, items)) * ((items - drawn) / max(1, items - 1))) ** 0.5
+    reach = int(12 * spread) + 40
+    least, most = max(0, drawn - bad, mode - reach), min(drawn, good, mode + reach)
+    k = np.arange(least, most, dtype=np.float64)
+    ratio = (good - k) * (drawn - k) / ((k + 1) * (bad - drawn + k + 1))
+    down, up = 1 / ratio[: mode - least], ratio[mode - least :]
+    chances = np.cumsum(np.concatenate([np.cumprod(down[::-1])[::-1], [1.0], np.cumprod(up)]))
+    return least + min(int(np.searchsorted(chances, rng.random() * chances[-1], side="right")), most - least)
+
+
+def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
+    """Rows that each partition sends to each shard; rows sum to ``counts``."""
     rng = np.random.default_rng(seed)
     room = shard_capacities(sum(counts), shards, rng)
     matrix = np.zeros((len(counts), shards), dtype=np.int64)
-    for k, n in enumerate(counts):
+    for part, rows in enumerate(counts):
         left = int(room.sum())
-        if left < _EXACT_DRAW_LIMIT:
-            drawn = rng.multivariate_hypergeometric(room, n, method="marginals")
-        else:
-            drawn = rng.multinomial(n, room / left)
-            while (drawn > room).any():
-                drawn = rng.multinomial(n, room / left)
-        matrix[k] = drawn
-        room -= drawn
+        for shard in range(shards):
+            left -= int(room[shard])
+            matrix[part, shard] = hypergeometric(int(room[shard]), left, rows, rng)
+            rows -= int(matrix[part, shard])
+        room -= matrix[part]
     return matrix
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from chemledger.llm.decontamination import find_contamination
 from chemledger.llm.language_id import predict_language, train_language_model
 from chemledger.llm.mixing import mix_sources, mixed_documents, mixing_rows
-from chemledger.llm.sharding import communication_matrix, shard_rows
+from chemledger.llm.sharding import communication_matrix, hypergeometric, shard_rows
 from chemledger.llm.staging import staged
 from chemledger.llm.toxicity import score_toxicity, train_toxicity_model
 from pyspark.sql import functions as F
@@ -57,6 +57,24 @@ def test_matrix_draws_exact_counts():
     assert matrix.sum(axis=1).tolist() == [5, 0, 1000, 17] and np.ptp(matrix.sum(axis=0)) <= 1
 
 
+def test_draws_follow_the_distribution():
+    rng = np.random.default_rng(3)
+    for good, bad, drawn in [(5, 7, 4), (0, 9, 3), (9, 0, 3), (1, 2, 0), (0, 0, 0), (300, 5, 290), (40, 4000, 100)]:
+        counts = np.array([hypergeometric(good, bad, drawn, rng) for _ in range(4000)])
+        usual = rng.hypergeometric(good, bad, drawn, 200_000)
+        values = np.arange(min(good, drawn) + 1)
+        share = lambda drawn_counts: (drawn_counts[:, None] <= values).mean(axis=0)
+        assert np.abs(share(counts) - share(usual)).max() < 0.04
+
+
+def test_matrix_of_more_than_a_billion_rows():
+    counts = [7_000_000_000, 3, 2_000_000_001]
+    matrix = communication_matrix(counts, 4, seed=1)
+    assert matrix.sum(axis=1).tolist() == counts and np.ptp(matrix.sum(axis=0)) <= 1
+    # The standard deviation is some 17,000 rows.
+    assert 0 < np.abs(matrix[0] - counts[0] / 4).max() < 120_000
+
+
 def test_empty_tables(spark, documents):
     nothing = documents([])
     assert shard_rows(nothing).count() == mixed_documents(nothing).count() == 0
@@ -80,8 +98,25 @@ def test_toxicity_learns_telling_terms(spark, documents):
     # Made-up texts: every third holds the word that marks it.
     rows = [(k, f"word{k % 7} and word{k % 5}" + " rotten" * (k % 3 == 0), None, None, 1) for k in range(300)]
     labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(200)] + [(201, None)], "doc_id long, toxic int")
-    model = train_toxicity_model(documents(rows), labels, telling_terms=5)
-    scored = score_toxicity(model, documents([*rows, (None, None, None, None, None)])).collect()
+    model = train_toxicity_model(documents(rows), labels)
+    scored = score_toxicity(
+        model, documents([*rows, (None, None, None, None, None)]).withColumn("probability", F.lit("kept"))
+    ).collect()
+    assert {r["probability"] for r in scored} == {"kept"}
+    assert score_toxicity(model, documents([])).count() == 0
     assert all((r["score"] >= 0.5) == ("rotten" in (r["text"] or "")) for r in scored)
     constant = train_toxicity_model(documents(rows), labels.where("toxic = 0"))
     assert {r["score"] for r in score_toxicity(constant, documents(rows[:2])).collect()} == {0.0}
+
+
+def test_toxicity_learns_pairs_of_terms(spark, documents):
+    # Made-up texts that are toxic only where both words stand together.
+    def text(k):
+        return f"word{k % 7}" + " rotten" * (k % 2) + " neighbours" * (k // 2 % 2) + f" and word{k % 5}"
+
+    rows = [(k, text(k), None, None, 1) for k in range(800)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 3)) for k in range(600)], "doc_id long, toxic int")
+    scored = score_toxicity(train_toxicity_model(documents(rows), labels), documents(rows)).collect()
+    assert all((r["score"] >= 0.5) == (r["doc_id"] % 4 == 3) for r in scored)
+    even = labels.withColumn("toxic", F.floor(F.col("doc_id") / 300).cast("int"))
+    assert {r["score"] for r in score_toxicity(train_toxicity_model(documents(rows), even), documents(rows)).collect()} == {0.5}

@@ -93,7 +93,7 @@ def candidates(texts: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
     queries = texts.sparkSession.createDataFrame(wanted, "rule int, alternative int, trigram string, needed int")
     postings = trigram_postings(texts, sorted({w[2] for w in wanted}))
     return (
-        postings.join(queries, "trigram")
+        postings.join(F.broadcast(queries), "trigram")
         .groupBy("doc_id", "rule", "alternative", "needed").agg(F.count_distinct("trigram").alias("_held"))
         .where("_held = needed")
         .groupBy("doc_id").agg(F.collect_set("rule").alias("_rules"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.llm.spans import let
-from chemledger.llm.staging import small_side, staged
+from chemledger.llm.staging import numbered, small_side, staged
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 #: Upper-case letters are only met where words are counted without lowering them.
@@ -67,30 +67,30 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = 10)
     ``n_hit`` counts the words inside any occurrence of a window of ``window``
     consecutive item words; ``hit_items`` lists the ids, as sorted strings, of
     the items with such a window. Items without an id hit words but are not
-    listed. Documents that share an id, or have none, share their candidates,
-    which are verified on each row's own text. Without items nothing is hit.
+    listed. Rows are told apart by their number, so ids may repeat or be null.
+    Without items nothing is hit.
     """
     kept = [c for c in documents.columns if c not in ("n_words", "n_hit", "hit_items")]
     windows = staged(rarest_words(staged(item_windows(items, window), "benchmark-windows"), documents), "benchmark-prefixes")
-    spots = documents.select("doc_id", words_of(F.col("text")).alias("_words")).select(
-        "doc_id", F.size("_words").alias("_length"), F.posexplode("_words").alias("_at", "word")
+    rows = numbered(documents)
+    spots = rows.select("_row", words_of(F.col("text")).alias("_words")).select(
+        "_row", F.size("_words").alias("_length"), F.posexplode("_words").alias("_at", "word")
     )
     begin = F.col("_at") - F.col("offset")
     candidates = staged(
         spots.join(small_side(windows), "word")
         .where((begin >= 0) & (begin + F.col("size") <= F.col("_length")))
-        .select(F.col("doc_id").alias("_doc_id"), F.struct(begin.alias("begin"), "window", "items").alias("_spot")),
+        .select("_row", F.struct(begin.alias("begin"), "window", "items").alias("_spot")),
         "benchmark-candidates",
     )
-    per_document = candidates.groupBy("_doc_id").agg(F.collect_set("_spot").alias("_spots"))
+    per_document = candidates.groupBy("_row").agg(F.collect_set("_spot").alias("_spots"))
     if candidates.count() <= 200_000:
         per_document = F.broadcast(per_document)
-    same = documents["doc_id"].eqNullSafe(F.col("_doc_id"))
     occurring = let(words_of(F.col("text")), lambda words: F.filter(
         "_spots", lambda s: F.slice(words, s["begin"] + 1, F.size(s["window"])) == s["window"]
     ))
     nothing = F.array().cast(per_document.schema["_spots"].dataType)
-    checked = documents.join(per_document, same, "left").withColumn(
+    checked = rows.join(per_document, "_row", "left").withColumn(
         "_true", F.when(F.col("_spots").isNotNull(), occurring).otherwise(nothing)
     )
     inside = F.flatten(F.transform(

@@ -24,6 +24,12 @@ def test_contamination_equals_window_by_window(spark, documents):
         for k in range(max(1, len(words) - 2) if words else 0):
             windows.setdefault(tuple(words[k : k + 3]), set()).add(str(item))
     found = find_contamination(documents(rows), spark.createDataFrame(items, "item_id long, text string"), window=3)
+    # Rows without an id have their own candidates each.
+    unnamed = find_contamination(
+        documents([(None, "one two three", None, None, 1), (None, "three two one", None, None, 1)]),
+        spark.createDataFrame(items, "item_id long, text string"), window=3,
+    )
+    assert {r["text"]: r["n_hit"] for r in unnamed.collect()} == {"one two three": 3, "three two one": 0}
     for r in found.collect():
         words, hit, named = split(texts[r["doc_id"]]), set(), set()
         for window, ids in windows.items():

@@ -165,11 +165,30 @@ class TableStore:
         added = changed.where(F.col("version") > merged).select(*self.schema.names)
         if not merged:
             return base.select(*self.schema.names).unionByName(added)
-        changed = changed.where(F.col("version") <= merged)
+        return self._merged(base, changed.where(F.col("version") <= merged)).unionByName(added)
+
+    def _merged(self, base: DataFrame, changed: DataFrame) -> DataFrame:
+        """A base with the latest change of each key in place of its row."""
         complete = without_nulls(self.keys)
         latest = first_per_key(changed.where(complete), self.keys, [F.desc("row_pos")]).unionByName(changed.where(~complete))
         kept = matching(base.where("latest"), latest.where(complete), self.keys, "left_anti")
-        return kept.select(*self.schema.names).unionByName(latest.select(*self.schema.names)).unionByName(added)
+        return kept.select(*self.schema.names).unionByName(latest.select(*self.schema.names))
+
+    def read_without(self, versions: Sequence[int]) -> DataFrame:
+        """The latest rows as if some versions had changed nothing, one row per key.
+
+        Works from the base before the first of them, so it needs their change sets
+        and fails if a load has replaced the whole table since.
+        """
+        log = sorted(self.commits().select("version", "snapshot", "changes", "kind").collect())
+        snapshot = max(row for row in log if row.version < min(versions)).snapshot
+        start = min(row.version for row in log if row.snapshot == snapshot)
+        later = [row for row in log if row.version > start]
+        if any(row.kind == "snapshot" and row.snapshot != snapshot for row in later):
+            raise ValueError("the table was replaced as a whole after these versions")
+        changed = self._changed_rows([row.changes for row in later if row.changes is not None])
+        kept = changed.where((F.col("version") > start) & (F.col("version") <= self.version) & ~F.col("version").isin(list(versions)))
+        return self._merged(self._snapshot_rows(snapshot), kept)
 
     def read_backlog(self, version: int | None = None) -> DataFrame:
         """``feed_date`` of the days a version still waits for."""

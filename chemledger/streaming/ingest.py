@@ -39,6 +39,7 @@ from chemledger.plans.loads import staged_batch
 from chemledger.sources.catalog import describe_files
 from chemledger.sources.files import qualify_root, relative_path
 from chemledger.sources.store import RegistryStore, Version, is_missing
+from chemledger.streaming.links import LinkTable
 
 LINK_SCHEMA = "feed_date date, cmpd_id string, compound_id int, tier string"
 DAY_REPORT_SCHEMA = (
@@ -69,12 +70,13 @@ class FrontfileIngest:
     """The ``foreachBatch`` handler of the frontfile stream."""
 
     def __init__(self, spark: SparkSession, root: str, store: RegistryStore, state_dir: str,
-                 inhouse: DataFrame | None = None):
+                 inhouse: DataFrame | None = None, links: LinkTable | None = None):
         self.spark = spark
         self.root = root
         self.store = store
         self.state_dir = state_dir.rstrip("/")
         self.inhouse = inhouse
+        self.links = links
 
     # state -------------------------------------------------------------------
     def arrivals(self) -> DataFrame:
@@ -133,9 +135,11 @@ class FrontfileIngest:
         self.catch_up()
 
     def catch_up(self, final: bool = False) -> None:
-        """Load every available day not loaded yet."""
+        """Load every available day not loaded yet, then bring the link table up to date."""
         if pending := self.pending_days(final):
             self._load(pending)
+        if self.links is not None:
+            self.links.follow()
 
     def pending_days(self, final: bool = False) -> list:
         """``feed_date, available_at`` of the days to load next, in order.

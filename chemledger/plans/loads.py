@@ -61,6 +61,18 @@ def _remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def staged(df: DataFrame, purpose: str):
+    """A DataFrame written to a fresh folder of the shared folder, for the duration of a block."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        _remove_folder(spark, path)
+
+
 @contextmanager
 def staged_batch(feed: Feed, file_rows: list[tuple], purpose: str = "batch"):
     """The chosen files' typed rows, staged for the duration of a load.

@@ -145,11 +145,12 @@ class TableStore:
         paths = [f"{self.location}/changes/v={folder}" for folder in sorted(set(folders))]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows of a committed version (default: the latest).
 
         From the first merge on, each key has one row. Rows appended since the
         last merge, and those a new store began with, are returned as they are.
+        With ``only``, rows whose keys it does not hold are left out from the start.
         """
         version = self.version if version is None else version
         if version == 0:
@@ -162,6 +163,8 @@ class TableStore:
         sets = [row for row in log if row.snapshot == log[-1].snapshot and row.changes is not None]
         merged = max((row.version for row in sets if not row.appended), default=0)
         changed = self._changed_rows([row.changes for row in sets]).where(F.col("version") <= version)
+        if only is not None:
+            base, changed = (matching(rows, only, self.keys, "left_semi") for rows in (base, changed))
         added = changed.where(F.col("version") > merged).select(*self.schema.names)
         if not merged:
             return base.select(*self.schema.names).unionByName(added)
@@ -312,10 +315,14 @@ class TableStore:
 
     def stored_keys(self) -> DataFrame:
         """Every key stored so far, some of them more than once; reads no other column."""
+        return self.stored(*self.keys)
+
+    def stored(self, *columns: str) -> DataFrame:
+        """These columns of every row stored since the last base, replaced rows too."""
         log = self.commits().where((F.col("snapshot") == self._state.snapshot) & F.col("changes").isNotNull())
         changed = self._changed_rows([row.changes for row in log.select("changes").distinct().collect()])
         changed = changed.where(F.col("version") <= self.version)
-        return self._snapshot_rows(self._state.snapshot).select(*self.keys).unionByName(changed.select(*self.keys))
+        return self._snapshot_rows(self._state.snapshot).select(*columns).unionByName(changed.select(*columns))
 
     def _new_keys(self, written: DataFrame) -> DataFrame:
         """How many keys each version is the first to hold. Stored keys stay where they are."""

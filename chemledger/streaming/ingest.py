@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 
 from chemledger.functions import strip_stereo
 from chemledger.operators import linking
-from chemledger.operators.registry import current_registry, first_per_key
+from chemledger.operators.registry import REGISTRY_COLUMNS, current_registry, first_per_key, matching
 from chemledger.plans.batches import batch_failures, collect_files, front_batch_files
 from chemledger.plans.feed import Feed
-from chemledger.plans.loads import staged_batch
+from chemledger.plans.loads import stage, staged, staged_batch
 from chemledger.sources.catalog import describe_files
 from chemledger.sources.files import qualify_root, relative_path
 from chemledger.sources.store import RegistryStore, Version, is_missing
@@ -172,62 +172,66 @@ class FrontfileIngest:
             good = first_per_key(
                 rows.where(~F.col("batch_seq").isin(list(failed))), ["compound_id", "batch_seq"], [F.col("file_seq"), F.col("line_seq")]
             )
-            if self.inhouse is not None:
-                self._write_links(self.store.read(), good, self.store.version + 1)
             days = [
                 Version(str(r.feed_date), "failed" if seq in failed else "loaded", message=failed.get(seq))
                 for seq, r in enumerate(pending, 1)
             ]
-            self.store.publish_changes(good.withColumn("entry", F.col("batch_seq") - 1), days, kind="stream")
+            with staged(good.select(*REGISTRY_COLUMNS, "batch_seq", "feed_date"), "stream-rows") as good:
+                if self.inhouse is not None:
+                    self._write_links(good, self.store.version + 1)
+                self.store.publish_changes(good.withColumn("entry", F.col("batch_seq") - 1), days, kind="stream")
 
-    def _write_links(self, before: DataFrame, good: DataFrame, version: int) -> None:
+    def _write_links(self, good: DataFrame, version: int) -> None:
         """Per loaded day: links on the registry after that day to the ids it loaded.
 
-        Each id's registry row over the micro-batch is a list of versions
-        valid from one day (``batch_seq``) to the next; the stored row is
-        version 0. After day d an id of d's batch holds d's row, so the exact
-        links of day d are the in-house rows equal to those rows, and the
-        stereo tier excludes in-house ids with any exact link valid on day d.
-        One plan of joins, whatever the number of days. Written under the
-        first version about to be committed; readers ignore versions never
-        committed, and a retry overwrites them.
+        After day d an id of d's batch holds d's row, so the exact links of day d
+        are the in-house rows equal to those rows, and the stereo tier excludes
+        in-house ids with any exact link valid on day d. One plan of joins,
+        whatever the number of days. Written under the first version about to be
+        committed; readers ignore versions never committed, and a retry overwrites
+        them.
         """
-        day_rows = good.select("compound_id", F.col("batch_seq").alias("from_seq"), "std_inchi", "feed_date")
-        stored = current_registry(before).select(
-            "compound_id", F.lit(0).alias("from_seq"), "std_inchi", F.lit(None).cast("date").alias("feed_date")
-        )
-        w = Window.partitionBy("compound_id").orderBy("from_seq")
-        versions = stored.unionByName(day_rows).withColumn(
-            "to_seq", F.coalesce(F.lead("from_seq").over(w) - 1, F.lit(1 << 30))
-        )
-        inh = self.inhouse.select(F.col("cmpd_id"), F.col("inchi"))
-        exact_pairs = inh.join(versions.where(F.col("std_inchi").isNotNull()),
-                               inh["inchi"] == versions["std_inchi"])
-        exact_out = exact_pairs.where(F.col("feed_date").isNotNull()).select(
-            "feed_date", "cmpd_id", "compound_id", F.col("from_seq").alias("seq"),
-            F.lit(linking.EXACT).alias("tier"),
-        )
-        probe = inh.select("cmpd_id", strip_stereo(F.col("inchi")).alias("_stripped"))
-        new_rows = day_rows.where(F.col("std_inchi").isNotNull())
-        candidates = probe.join(new_rows, probe["_stripped"] == new_rows["std_inchi"]).select(
-            "cmpd_id", "compound_id", F.col("from_seq").alias("seq"), "feed_date"
-        )
-        matched = exact_pairs.where(F.col("cmpd_id").isNotNull()).select(
-            F.col("cmpd_id").alias("_c"), F.col("from_seq").alias("_from"), F.col("to_seq").alias("_to")
-        )
-        blocked = candidates.join(
-            matched,
-            (candidates["cmpd_id"] == matched["_c"])
-            & (matched["_from"] <= candidates["seq"]) & (candidates["seq"] <= matched["_to"]),
-            "left_semi",
-        )
-        stereo_out = candidates.join(blocked, ["cmpd_id", "compound_id", "seq", "feed_date"], "left_anti") \
-            .withColumn("tier", F.lit(linking.STEREO))
-        # a NULL in-house id never counts as matched, so it is never blocked
-        out = exact_out.unionByName(stereo_out.select("feed_date", "cmpd_id", "compound_id", "seq", "tier"))
-        out.select("feed_date", "cmpd_id", "compound_id", "tier").write.mode("overwrite").parquet(
-            f"{self.state_dir}/links/version={version}"
+        day_rows = good.select("compound_id", F.col("batch_seq").alias("seq"), "std_inchi", "feed_date")
+        inh = self.inhouse.select("cmpd_id", "inchi")
+        wanted = inh.select("cmpd_id", F.col("inchi").alias("_wanted"), F.lit(linking.EXACT).alias("tier")).unionByName(
+            inh.select("cmpd_id", strip_stereo(F.col("inchi")).alias("_wanted"), F.lit(linking.STEREO).alias("tier")))
+        # Both sides grow with the data, so neither is ever sent to every executor.
+        found = wanted.hint("merge").join(day_rows, F.col("_wanted") == F.col("std_inchi"))
+        with staged(found.select("feed_date", "cmpd_id", "compound_id", "tier", "seq"), "day-links") as found:
+            candidates = found.where(F.col("tier") == linking.STEREO)
+            with staged(self._exact_periods(candidates, day_rows), "exact-periods") as matched:
+                # a NULL in-house id never counts as matched, so it is never blocked
+                free = candidates.join(
+                    matched,
+                    (candidates["cmpd_id"] == matched["_c"])
+                    & (matched["_from"] <= candidates["seq"]) & (candidates["seq"] <= matched["_to"]),
+                    "left_anti",
+                )
+                out = found.where(F.col("tier") == linking.EXACT).unionByName(free).drop("seq")
+                out.write.mode("overwrite").parquet(f"{self.state_dir}/links/version={version}")
+
+    def _exact_periods(self, candidates: DataFrame, day_rows: DataFrame) -> DataFrame:
+        """When the in-house ids of ``candidates`` have exact links: ``_c, _from, _to`` as days.
+
+        Each registry id's row over the micro-batch is a list of versions valid
+        from one day to the next; the stored row is version 0. Only ids that hold
+        or held an InChI of these in-house ids are looked at, so the registry
+        itself stays where it is.
+        """
+        rivals = self.inhouse.select("cmpd_id", "inchi").join(candidates.select("cmpd_id").distinct(), "cmpd_id", "left_semi")
+        with_inchi = self.store.stored("compound_id", "std_inchi").unionByName(day_rows.select("compound_id", "std_inchi"))
+        # Hashes are small to send; other InChIs that share one only add ids without a match.
+        hashes = rivals.where("inchi is not null").select(F.xxhash64("inchi").alias("_hash")).distinct()
+        ids = with_inchi.join(hashes, F.xxhash64("std_inchi") == F.col("_hash"), "left_semi").select("compound_id").distinct()
+        ids = stage(ids, "rival-ids")
+        stored = current_registry(self.store.read(only=ids)).select("compound_id", F.lit(0).alias("_from"), "std_inchi")
+        loaded = matching(day_rows, ids, ["compound_id"], "left_semi").select(
+            "compound_id", F.col("seq").alias("_from"), "std_inchi")
+        w = Window.partitionBy("compound_id").orderBy("_from")
+        versions = stored.unionByName(loaded).withColumn(
+            "_to", F.coalesce(F.lead("_from").over(w) - 1, F.lit(1 << 30))
         )
+        return rivals.join(versions, F.col("inchi") == F.col("std_inchi")).select(F.col("cmpd_id").alias("_c"), "_from", "_to")
 
     # running -------------------------------------------------------------------
     def run(self, source: DataFrame, checkpoint: str):

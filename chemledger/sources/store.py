@@ -325,10 +325,13 @@ class TableStore:
         return self._snapshot_rows(self._state.snapshot).select(*columns).unionByName(changed.select(*columns))
 
     def _new_keys(self, written: DataFrame) -> DataFrame:
-        """How many keys each version is the first to hold. Stored keys stay where they are."""
+        """How many keys each version is the first to hold.
+
+        Only keys move here. They are sorted and merged, as a set of keys takes far more
+        memory, once broadcast, than its size on disk lets Spark expect.
+        """
         firsts = written.groupBy(*self.keys).agg(F.min("version").alias("version"))
-        known = matching(self.stored_keys(), firsts, self.keys, "left_semi").distinct()
-        return matching(firsts, known, self.keys, "left_anti").groupBy("version").count()
+        return matching(firsts.hint("merge"), self.stored_keys(), self.keys, "left_anti").groupBy("version").count()
 
     def last_changes(self) -> DataFrame:
         """The last version that changed each key, since the store was created."""

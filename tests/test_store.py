@@ -110,3 +110,12 @@ def test_utc_date_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == {"2021-01-07"}
+
+
+def test_new_keys_are_counted_without_a_broadcast(spark, scratch, capsys):
+    store = RegistryStore.create(spark, scratch, registry(spark, 1, 2, 2))
+    written = spark.createDataFrame([(2, 2), (3, 2), (3, 3), (4, 3)], "compound_id int, version bigint")
+    counted = store._new_keys(written)
+    counted.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert dict(counted.collect()) == {2: 1, 3: 1}

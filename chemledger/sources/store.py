@@ -203,23 +203,26 @@ class TableStore:
             days = row.backlog
         return self.spark.createDataFrame([(day,) for day in days], "feed_date date")
 
-    def change_feed(self, after: int = 0) -> DataFrame:
+    def change_feed(self, after: int = 0, columns: Sequence[str] | None = None) -> DataFrame:
         """What each version after ``after`` did to the table, for copies that follow it.
 
         One row per version and key that the version ``inserted`` or ``replaced``
         with other values: ``version, change`` and the table's columns as they are
         from then on. Applied in order to version ``after``, they give the latest.
+        Copies that hold only some ``columns``, the keys among them, name these; other
+        columns are not read and a change of them alone is none.
         """
+        columns = tuple(columns or self.columns)
         log = self.commits().where((F.col("version") > after) & F.col("changes").isNotNull())
         changed = self._changed_rows([row.changes for row in log.select("changes").distinct().collect()])
-        changed = changed.where((F.col("version") > after) & without_nulls(self.keys))
-        before = matching(self.read(after), changed.select(*self.keys).distinct(), self.keys, "left_semi")
+        changed = changed.where((F.col("version") > after) & without_nulls(self.keys)).select(*columns, "row_pos", "version")
+        before = matching(self.read(after), changed.select(*self.keys).distinct(), self.keys, "left_semi").select(*columns, "row_pos")
         before = first_per_key(before, self.keys, [F.desc("row_pos")]).withColumn("version", F.lit(after).cast("long"))
         earlier = Window.partitionBy(*self.keys).orderBy("version", "row_pos")
-        value = F.struct(*self.columns)
+        value = F.struct(*columns)
         steps = before.unionByName(changed).withColumn("_before", F.lag(value).over(earlier))
         change = F.when(F.col("_before").isNull(), "inserted").when(~F.col("_before").eqNullSafe(value), "replaced")
-        return steps.where(F.col("version") > after).select("version", change.alias("change"), *self.columns).where(
+        return steps.where(F.col("version") > after).select("version", change.alias("change"), *columns).where(
             "change is not null"
         )
 

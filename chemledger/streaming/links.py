@@ -91,8 +91,9 @@ class LinkTable:
     def _periods(self, after: int, upto: int) -> DataFrame:
         """Periods from version ``after`` on of every link that may have changed up to ``upto``."""
         before = current_registry(self.registry.read(after)).select("compound_id", "std_inchi")
-        before = before.withColumn("since", F.lit(after).cast("long"))
-        feed = self.registry.change_feed(after).where(F.col("version") <= upto)
+        # Written, as it is read several times and putting it together moves the registry.
+        before = stage(before.withColumn("since", F.lit(after).cast("long")), "registry-before")
+        feed = self.registry.change_feed(after, ["compound_id", "std_inchi"]).where(F.col("version") <= upto)
         changed = stage(feed.select("compound_id", "std_inchi", F.col("version").alias("since")), "changed-compounds")
         in_turn = Window.partitionBy("compound_id").orderBy("since")
         moved = matching(before, changed, ["compound_id"], "left_semi").unionByName(changed)

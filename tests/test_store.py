@@ -112,6 +112,17 @@ def test_utc_date_ignores_the_session_time_zone(spark):
     assert found == {"2021-01-07"}
 
 
+def test_reads_of_some_keys_and_columns(spark, scratch):
+    store = RegistryStore.create(spark, scratch, registry(spark, 1, 2, 2, 3))
+    store.publish_changes(changes(spark, (0, 2, "d"), (0, 4, "e")), [Version()])
+    only = spark.createDataFrame([(2,), (3,), (9,)], "compound_id int")
+    assert sorted((r.compound_id, r.smiles) for r in store.read(only=only).collect()) == [(2, "d"), (3, "C")]
+    assert [r.compound_id for r in store.read(1, only).orderBy("compound_id").collect()] == [2, 2, 3]
+    # Only the SMILES of 2 changed, which a copy without that column need not know.
+    feed = store.change_feed(1, ["compound_id", "std_inchi"])
+    assert [tuple(r) for r in feed.collect()] == [(2, "inserted", 4, "x")]
+
+
 def test_new_keys_are_counted_without_a_broadcast(spark, scratch, capsys):
     store = RegistryStore.create(spark, scratch, registry(spark, 1, 2, 2))
     written = spark.createDataFrame([(2, 2), (3, 2), (3, 3), (4, 3)], "compound_id int, version bigint")

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -173,7 +173,8 @@ class TableStore:
     def _merged(self, base: DataFrame, changed: DataFrame) -> DataFrame:
         """A base with the latest change of each key in place of its row."""
         complete = without_nulls(self.keys)
-        latest = first_per_key(changed.where(complete), self.keys, [F.desc("row_pos")]).unionByName(changed.where(~complete))
+        latest = first_per_key(changed.where(complete), self.keys, [F.desc("version"), F.desc("row_pos")])
+        latest = latest.unionByName(changed.where(~complete))
         kept = matching(base.where("latest"), latest.where(complete), self.keys, "left_anti")
         return kept.select(*self.schema.names).unionByName(latest.select(*self.schema.names))
 
@@ -276,22 +277,25 @@ class TableStore:
         return matching(table, repeated, self.keys, "left_anti").withColumn("latest", F.lit(True)).unionByName(again)
 
     def publish_changes(self, changes: DataFrame, versions: Sequence[Version], kind: str = "load",
-                        append: bool = False, order: Sequence[str] = ()) -> list[dict]:
+                        append: bool = False, order: Sequence[str] = (),
+                        before_commit: Callable[[DataFrame], None] | None = None) -> list[dict]:
         """Write rows that join or replace those of their keys, and commit their versions at once.
 
         ``changes`` holds the table's columns and ``entry``, the place in
         ``versions`` (from 0) of the version a row belongs to; versions without
-        rows leave the table as it is. With ``append`` no row is replaced.
+        rows leave the table as it is. With ``append`` no row is replaced and rows
+        are stored in ``order``; otherwise a version has one row per key, so they are
+        written where they are. ``before_commit`` gets the rows as written, with
+        their ``version``, for tables that must be complete when readers see it.
         Returns the new rows of the commit log.
         """
         first, folder = self.version + 1, _new_id()
-        order = ["version", *(order or self.keys)]
-        extra = [name for name in order[1:] if name not in self.columns]
-        placed = (
-            changes.select(*self.columns, *extra, (F.col("entry") + first).cast("long").alias("version"))
-            .repartitionByRange(*order).sortWithinPartitions(*order)
-            .withColumn("row_pos", F.lit(self._state.last_pos + 1) + F.monotonically_increasing_id())
-        )
+        extra = [name for name in order if name not in self.columns]
+        placed = changes.select(*self.columns, *extra, (F.col("entry") + first).cast("long").alias("version"))
+        if append:
+            order = ["version", *(order or self.keys)]
+            placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        placed = placed.withColumn("row_pos", F.lit(self._state.last_pos + 1) + F.monotonically_increasing_id())
         placed.select(*self.schema.names, "version").write.parquet(f"{self.location}/changes/v={folder}")
         written = self._changed_rows([folder])
         per_key = written.groupBy("version", *self.keys).agg(F.count("*").alias("_n"), F.max("row_pos").alias("_top"))
@@ -301,13 +305,16 @@ class TableStore:
         if not append and any(size.bad for size in sizes.values()):
             raise KeyViolation(f"changes repeat {sum(size.bad for size in sizes.values())} keys or hold null ones")
         new_keys = dict(self._new_keys(written).collect()) if sizes else {}
+        if before_commit is not None:
+            before_commit(written)
         log, state = [], self._before()
         for number, about in enumerate(versions, first):
             values = {}
             if number in sizes:
                 keys = state["key_count"] + new_keys.get(number, 0)
                 rows = state["row_count"] + sizes[number].n if append else keys
-                values = {"changes": folder, "appended": append, "row_count": rows, "key_count": keys, "last_pos": sizes[number].top}
+                top = max(state["last_pos"], sizes[number].top)
+                values = {"changes": folder, "appended": append, "row_count": rows, "key_count": keys, "last_pos": top}
             entry = self._entry(kind, about, state, **values)
             if about.batch_rows is None and about.status != "failed":
                 entry["batch_rows"] = sizes[number].n if number in sizes else 0

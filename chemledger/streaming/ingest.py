@@ -25,6 +25,7 @@ whose commit row is missing is loaded in full.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -176,12 +177,12 @@ class FrontfileIngest:
                 Version(str(r.feed_date), "failed" if seq in failed else "loaded", message=failed.get(seq))
                 for seq, r in enumerate(pending, 1)
             ]
-            with staged(good.select(*REGISTRY_COLUMNS, "batch_seq", "feed_date"), "stream-rows") as good:
-                if self.inhouse is not None:
-                    self._write_links(good, self.store.version + 1)
-                self.store.publish_changes(good.withColumn("entry", F.col("batch_seq") - 1), days, kind="stream")
+            self.store.publish_changes(
+                good.select(*REGISTRY_COLUMNS, (F.col("batch_seq") - 1).alias("entry")), days, kind="stream",
+                before_commit=None if self.inhouse is None else partial(self._write_links, [r.feed_date for r in pending]),
+            )
 
-    def _write_links(self, good: DataFrame, version: int) -> None:
+    def _write_links(self, days: list[dt.date], written: DataFrame) -> None:
         """Per loaded day: links on the registry after that day to the ids it loaded.
 
         After day d an id of d's batch holds d's row, so the exact links of day d
@@ -191,13 +192,16 @@ class FrontfileIngest:
         committed; readers ignore versions never committed, and a retry overwrites
         them.
         """
-        day_rows = good.select("compound_id", F.col("batch_seq").alias("seq"), "std_inchi", "feed_date")
+        version = self.store.version + 1
+        day_rows = written.select("compound_id", (F.col("version") - self.store.version).cast("int").alias("seq"), "std_inchi")
+        dates = F.broadcast(self.spark.createDataFrame(list(enumerate(days, 1)), "seq int, feed_date date"))
         inh = self.inhouse.select("cmpd_id", "inchi")
         wanted = inh.select("cmpd_id", F.col("inchi").alias("_wanted"), F.lit(linking.EXACT).alias("tier")).unionByName(
             inh.select("cmpd_id", strip_stereo(F.col("inchi")).alias("_wanted"), F.lit(linking.STEREO).alias("tier")))
         # Both sides grow with the data, so neither is ever sent to every executor.
         found = wanted.hint("merge").join(day_rows, F.col("_wanted") == F.col("std_inchi"))
-        with staged(found.select("feed_date", "cmpd_id", "compound_id", "tier", "seq"), "day-links") as found:
+        found = found.join(dates, "seq").select("feed_date", "cmpd_id", "compound_id", "tier", "seq")
+        with staged(found, "day-links") as found:
             candidates = found.where(F.col("tier") == linking.STEREO)
             with staged(self._exact_periods(candidates, day_rows), "exact-periods") as matched:
                 # a NULL in-house id never counts as matched, so it is never blocked
@@ -222,7 +226,8 @@ class FrontfileIngest:
         with_inchi = self.store.stored("compound_id", "std_inchi").unionByName(day_rows.select("compound_id", "std_inchi"))
         # Hashes are small to send; other InChIs that share one only add ids without a match.
         hashes = rivals.where("inchi is not null").select(F.xxhash64("inchi").alias("_hash")).distinct()
-        ids = with_inchi.join(hashes, F.xxhash64("std_inchi") == F.col("_hash"), "left_semi").select("compound_id").distinct()
+        hashed = with_inchi.where("std_inchi is not null").select("compound_id", F.xxhash64("std_inchi").alias("_hash"))
+        ids = hashed.join(hashes, "_hash", "left_semi").select("compound_id").distinct()
         ids = stage(ids, "rival-ids")
         stored = current_registry(self.store.read(only=ids)).select("compound_id", F.lit(0).alias("_from"), "std_inchi")
         loaded = matching(day_rows, ids, ["compound_id"], "left_semi").select(

@@ -130,3 +130,22 @@ def test_new_keys_are_counted_without_a_broadcast(spark, scratch, capsys):
     counted.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert dict(counted.collect()) == {2: 1, 3: 1}
+
+
+def test_keyed_changes_are_written_where_they_are(spark, scratch):
+    store = RegistryStore.create(spark, scratch, registry(spark, 1))
+    seen = []
+
+    def look(written):
+        files = written.select(F.col("_metadata.file_path")).distinct().count()
+        seen.append((store.version, files, sorted((r.version, r.compound_id, r.smiles) for r in written.collect())))
+
+    # Rows of the later version come first, so their place alone does not tell which is newer.
+    rows = spark.range(0, 2, 1, 2).selectExpr(
+        "cast(1 - id as int) entry", "2 compound_id", "if(id = 0, 'new', 'old') smiles", "'x' std_inchi", "'k' std_inchikey")
+    store.publish_changes(rows, [Version("p"), Version("q")], before_commit=look)
+    assert seen == [(1, 2, [(2, 2, "old"), (3, 2, "new")])]
+    assert held(store) == [(1, "C"), (2, "new")] and held(store, 2) == [(1, "C"), (2, "old")]
+    store.publish_changes(changes(spark, (0, 1, "a")), [Version()], append=True)
+    places = {(r.compound_id, r.smiles): r.row_pos for r in store.read().collect()}
+    assert max(places, key=places.get) == (1, "a")

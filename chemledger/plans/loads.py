@@ -85,7 +85,8 @@ def staged_batch(feed: Feed, file_rows: list[tuple], purpose: str = "batch"):
     path, text = new_work_dir(spark, purpose), new_work_dir(spark, "feed-lines")
     try:
         try:
-            batch_rows(feed, file_rows, folder=text).write.parquet(path)
+            typed = batch_rows(feed, file_rows, folder=text).drop("chem_id_text", "has_all_columns")
+            typed.write.option("compression", "zstd").parquet(path)
         finally:
             _remove_folder(spark, text)
         yield spark.read.parquet(path)

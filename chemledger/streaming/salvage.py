@@ -44,7 +44,9 @@ def salvage_skipped_days(ingest: FrontfileIngest, quarantine: str) -> dict | Non
     chosen = stage(spark.createDataFrame(files, FILE_SCHEMA), "skipped-files")
     chosen.where("not in_catalog").select("feed_date", "path").write.parquet(f"{quarantine}/missing_files")
 
-    lines = stage(feed.typed(sorted({file[4] for file in files if file[5]})), "skipped-lines")
+    typed = feed.typed(sorted({file[4] for file in files if file[5]})).drop("chem_id_text", "has_all_columns")
+    # Only the quarantine needs a line as it was written.
+    lines = stage(typed.withColumn("raw_text", F.when(F.col("problem").isNotNull(), F.col("raw_text"))), "skipped-lines")
     unusable = lines.where("problem is not null").select("path", "line_no", "raw_text", "problem")
     unusable.write.parquet(f"{quarantine}/lines")
     usable = lines.where("problem is null").join(chosen.where("in_catalog"), "path")

@@ -14,6 +14,7 @@ from chemledger.functions import (
     strip_stereo,
     year_of_dir,
 )
+from chemledger.sources.files import relative_path
 
 
 def _eval(spark, expr, values, typ="string"):
@@ -78,3 +79,9 @@ def test_paths(spark):
     lines = ["/2019/01/25/a.chemicals.tsv.gz", "noslash"]
     assert _eval(spark, manifest_entry_dir, lines) == ["/2019/01/25", ""]
     assert _eval(spark, manifest_entry_file, lines) == ["a.chemicals.tsv.gz", "noslash"]
+
+
+def test_relative_path_of_file_uris(spark):
+    uris = ["file:///feed (1)/m/a+b/x.gz", "file:///feed%20(1)/m/a+b%25/x.gz", "hdfs://host:1/feed (1)/m/y", "/feed (1)/m/z",
+            "file:///other/feed (1)/m/x", "file:///feed (1)/mm/x", None]
+    assert _eval(spark, lambda c: relative_path(c, "/feed (1)/m/"), uris) == ["a+b/x.gz", "a+b%/x.gz", "y", "z", None, None, None]
